@@ -12,9 +12,16 @@ MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
 
+# Shape of a valid text day: four-digit year, two-digit month and day, nothing around them.
+ISO_DAY_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
 def parse_iso_day(col: Column) -> Column:
-    """A ``yyyy-MM-dd`` text day (four-digit year, two-digit month and day, real date) or null."""
-    return F.when(F.length(col) == 10, F.try_to_date(col, "yyyy-MM-dd"))
+    """A ``yyyy-MM-dd`` text day (four-digit year, two-digit month and day, real date) or null.
+
+    The shape is checked first; the cast then rejects days that do not exist. Casting is
+    cheaper per row than a pattern-based parser."""
+    return F.when(col.rlike(ISO_DAY_PATTERN), col.try_cast("date"))
 
 
 def parse_calendar_day(col: Column) -> Column:

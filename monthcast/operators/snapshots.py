@@ -45,7 +45,7 @@ def replace_snapshot(stamped: DataFrame, table_path: str, upload_day: dt.date) -
 
 def create_snapshot_table(rows: DataFrame, table_path: str) -> None:
     """Creates a snapshot table from existing rows, partitioned by upload day."""
-    rows.write.mode("errorifexists").partitionBy(UPLOAD_DAY).parquet(table_path)
+    rows.repartition(UPLOAD_DAY).write.mode("errorifexists").partitionBy(UPLOAD_DAY).parquet(table_path)
 
 
 def read_snapshot_table(spark: SparkSession, table_path: str, columns: list[str] | None = None) -> DataFrame:

@@ -86,11 +86,11 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(base, "monthcast", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Writes a small intermediate (such as the daily panel) to the shared checkpoint folder and
-    cuts its lineage, so the branches that read it share one scan of the facts and survive the
-    loss of an executor."""
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        scratch_dir(spark, "checkpoint")
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, purpose: str = "panel") -> DataFrame:
+    """Writes a small intermediate (such as the daily panel) as a Parquet table in the shared
+    checkpoint folder and reads it back: the branches that use it share one scan of the facts,
+    the lineage is cut, and the table survives the loss of an executor. One pass, unlike
+    ``checkpoint()``, which computes its input twice unless it is cached."""
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

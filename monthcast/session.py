@@ -20,6 +20,7 @@ def build_session(master: str = "local[*]", app: str = "monthcast", shuffle_part
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "static")
     )
     for key, value in conf.items():
