@@ -14,8 +14,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from monthcast.functions.dates import as_timestamp
+from monthcast.sources.tables import SNAPSHOT_SCHEMA
 
 UPLOAD_DAY = "FORECAST_UPLOAD_TRUNC_DATE"
 STAMP = "UPDATED_DATETIME"
@@ -48,11 +50,17 @@ def create_snapshot_table(rows: DataFrame, table_path: str) -> None:
     rows.repartition(UPLOAD_DAY).write.mode("errorifexists").partitionBy(UPLOAD_DAY).parquet(table_path)
 
 
-def read_snapshot_table(spark: SparkSession, table_path: str, columns: list[str] | None = None) -> DataFrame:
-    """The snapshot table with the upload day first, as written by ``replace_snapshot``."""
-    df = spark.read.parquet(table_path)
-    cols = columns or [UPLOAD_DAY, *[c for c in df.columns if c != UPLOAD_DAY]]
-    return df.select(*[F.col(c) for c in cols]).withColumn(UPLOAD_DAY, F.col(UPLOAD_DAY).cast("date"))
+def read_snapshot_table(spark: SparkSession, table_path: str, schema: StructType = SNAPSHOT_SCHEMA) -> DataFrame:
+    """The snapshot table (upload day first) read with its declared schema, so an empty table
+    or an emptied upload day reads as no rows."""
+    return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
+
+
+def read_upload_day(spark: SparkSession, table_path: str, upload_day: dt.date, schema: StructType) -> DataFrame:
+    """The rows of one upload day as written by ``replace_snapshot``."""
+    data = StructType([f for f in schema.fields if f.name != UPLOAD_DAY])
+    rows = spark.read.schema(data).parquet(partition_path(table_path, upload_day))
+    return rows.select(F.lit(upload_day).alias(UPLOAD_DAY), *data.fieldNames())
 
 
 def uploaded_days(snapshots: DataFrame, first: dt.date, last: dt.date) -> set[dt.date]:

@@ -30,8 +30,8 @@ from monthcast.operators.holidays import HolidayCalendar, factors_between
 from monthcast.operators.quality import validate_panel
 from monthcast.operators.snapshots import (
     UPLOAD_DAY,
-    partition_path,
     read_snapshot_table,
+    read_upload_day,
     replace_snapshot,
     stamp_snapshot,
     upload_day_of,
@@ -108,8 +108,7 @@ def run_gated_forecast(
     if not wants_publish:
         return RunResult(as_of, anchor, stored, False, stamped)
     replace_snapshot(stamped, snapshot_path, upload_day)
-    written = spark.read.parquet(partition_path(snapshot_path, upload_day))
-    snapshot = written.select(F.lit(upload_day).alias(UPLOAD_DAY), *[c for c in stamped.columns if c != UPLOAD_DAY])
+    snapshot = read_upload_day(spark, snapshot_path, upload_day, stamped.schema)
     return RunResult(as_of, anchor, stored, True, snapshot)
 
 

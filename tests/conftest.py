@@ -32,9 +32,15 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def tables_dir():
-    return data_dir("sf0.01")
+SCALES = [s for s in os.environ.get("TEST_SCALES", "sf0.01,odd").split(",") if s]
+
+
+@pytest.fixture(scope="session", params=SCALES)
+def tables_dir(request):
+    path = data_dir(request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no tables at {path}")
+    return path
 
 
 @pytest.fixture(scope="session")
