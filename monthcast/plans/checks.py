@@ -180,3 +180,17 @@ def run_findings(
         out = out.unionByName(p)
     return out
 
+
+
+def calendar_quarantine(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Calendar rows that cannot be used, each with its reason: ``bad_date``, ``bad_factor``
+    (0 or below) or ``conflicting_factor`` (a date listed with different factors)."""
+    return holiday_calendar(spark, tables_dir, path).quarantine
+
+
+def daily_run_findings(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Every finding the daily run records: validation, history, completeness, staleness,
+    calendar runway and one warning per calendar quarantine reason."""
+    panel, anchor, as_of = run_panel(spark, tables_dir, as_of)
+    calendar = holiday_calendar(spark, tables_dir)
+    return run_findings(panel, anchor, calendar.factors, as_of).unionByName(calendar.findings())

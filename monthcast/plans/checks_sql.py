@@ -166,3 +166,26 @@ SELECT s.VERTICAL, s.MEDIA_CHANNEL, CAST(fw.WEEKDAY AS INTEGER) AS WEEKDAY, CAST
 FROM series s CROSS JOIN fw CROSS JOIN a
 WHERE NOT EXISTS (SELECT 1 FROM panel p WHERE p.VERTICAL = s.VERTICAL AND p.MEDIA_CHANNEL = s.MEDIA_CHANNEL
                   AND p.CREATED_DAY >= a.T - 6 AND isodow(p.CREATED_DAY) - 1 = fw.WEEKDAY)"""
+
+_CALENDAR_ROWS = """cal_raw AS (
+    SELECT day_date AS RAW_DAY_DATE, CAST(try_strptime(trim(day_date), '%m/%d/%Y') AS DATE) AS DAY_DATE,
+           day_comments AS DAY_COMMENTS, holiday_pct_modifier AS FACTOR FROM holiday_calendar
+), bad AS (
+    SELECT *, CASE WHEN DAY_DATE IS NULL THEN 'bad_date' WHEN FACTOR <= 0 THEN 'bad_factor' END AS REASON FROM cal_raw
+), usable AS (SELECT * FROM bad WHERE REASON IS NULL),
+conflicts AS (SELECT DAY_DATE FROM usable GROUP BY DAY_DATE HAVING count(DISTINCT coalesce(FACTOR, 1.0)) > 1),
+quarantine AS (
+    SELECT RAW_DAY_DATE, DAY_DATE, DAY_COMMENTS, FACTOR, REASON FROM bad WHERE REASON IS NOT NULL
+    UNION ALL
+    SELECT RAW_DAY_DATE, DAY_DATE, DAY_COMMENTS, FACTOR, 'conflicting_factor' FROM usable
+    WHERE DAY_DATE IN (SELECT DAY_DATE FROM conflicts)
+)"""
+
+CALENDAR_QUARANTINE_SQL = f"WITH {_CALENDAR_ROWS} SELECT * FROM quarantine"
+
+DAILY_RUN_FINDINGS_SQL = " UNION ALL ".join(
+    [f"SELECT * FROM ({sql})" for sql in [PANEL_VALIDATION_FINDINGS_SQL, HISTORY_SUFFICIENCY_SQL, COMPLETENESS_GATE_SQL,
+                                          STALE_ANCHOR_WARNING_SQL, CALENDAR_RUNWAY_SQL]]
+    + [f"SELECT * FROM (WITH {_CALENDAR_ROWS} SELECT 'calendar_quarantine' AS \"check\", REASON AS subject, "
+       "'WARN' AS status, CAST(count(*) AS DOUBLE) AS value FROM quarantine GROUP BY REASON)"]
+)
