@@ -159,7 +159,8 @@ def completeness_gate(
         F.count(F.lit(1)).alias("N_BASE"),
         F.min(F.when(F.col("DELTA") > 0, F.col("DELTA"))).alias("D"),
     )
-    joined = latest.join(stats, "MEASURE", "left")
+    # Both sides hold one row per measure.
+    joined = latest.join(F.broadcast(stats), "MEASURE", "left")
     status, value = grade(F.col("LATEST_TOTAL"), F.col("D"), F.coalesce(F.col("N_BASE"), F.lit(0)) > 0)
     return joined.select(
         F.lit(check).alias("check"), F.col("MEASURE").alias("subject"), status.alias("status"),

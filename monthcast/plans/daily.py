@@ -208,8 +208,9 @@ def forecast_holiday_effect(spark: SparkSession, tables_dir: str, as_of=None) ->
     spine = factor_lookup(future_dates(spark, anchor), bounded, "DAY_DATE", "TARGET_FACTOR")
     spine = factor_lookup(spine, bounded, "MAPPED_FROM", "SOURCE_FACTOR")
     return (
-        spine.join(day_revenue(plain, "PLAIN_REVENUE"), "DAY_DATE", "left")
-        .join(day_revenue(adjusted, "ADJUSTED_REVENUE"), "DAY_DATE", "left")
+        # One row per forecast day on every side (at most 31).
+        spine.join(F.broadcast(day_revenue(plain, "PLAIN_REVENUE")), "DAY_DATE", "left")
+        .join(F.broadcast(day_revenue(adjusted, "ADJUSTED_REVENUE")), "DAY_DATE", "left")
         .select(
             "DAY_DATE",
             F.col("MAPPED_FROM").alias("SOURCE_DAY"),
