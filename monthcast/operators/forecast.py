@@ -84,37 +84,52 @@ def _never_null(col: Column) -> Column:
     return F.coalesce(F.nanvl(col.cast("double"), F.lit(0.0)), F.lit(0.0))
 
 
-def _assemble(
-    actual: DataFrame,
+def month_to_date(panel: DataFrame, anchor: dt.date, day_col: str = "DAY_DATE") -> DataFrame:
+    """Rows of the anchor's year and month, up to the anchor."""
+    return panel.where(F.col(day_col).between(F.lit(anchor.replace(day=1)), F.lit(anchor)))
+
+
+def trailing_week(panel: DataFrame, anchor: dt.date, day_col: str = "DAY_DATE") -> DataFrame:
+    """Rows of ``[anchor - 6, anchor]``, crossing the month boundary when needed."""
+    return panel.where(F.col(day_col).between(F.lit(anchor - dt.timedelta(days=6)), F.lit(anchor)))
+
+
+def join_target_factor(spine: DataFrame, factors: DataFrame) -> DataFrame:
+    """``H_TARGET``: the factor of the day being forecast (1 when it is no holiday)."""
+    return factor_lookup(spine, factors, "DAY_DATE", "H_TARGET")
+
+
+def join_source_factor(spine: DataFrame, factors: DataFrame) -> DataFrame:
+    """``H_SOURCE``: the factor of the source day, whose holiday dip the repeat undoes."""
+    return factor_lookup(spine, factors, "MAPPED_FROM", "H_SOURCE")
+
+
+def apply_holiday_multiplier(df: DataFrame, measures: list[str], factor: Column) -> DataFrame:
+    """Multiplies every measure by ``factor``."""
+    return df.withColumns({m: F.col(m) * factor for m in measures})
+
+
+def carry_forward_by_weekday(
     week: DataFrame,
     spine: DataFrame,
-    factors: DataFrame,
     by: list[str],
     dimensions: list[str],
     measures: list[str],
     dim_types: dict,
-    soften_anchor_day: bool,
 ) -> DataFrame:
-    """Joins the last week to the scaled spine and appends actuals and orphan-day rows.
+    """Every future day of ``spine`` takes each ``week`` row of its source day (``MAPPED_FROM``),
+    scaled by the spine's ``SCALE``. A source day without any row yields one row with null
+    labels and zero measures.
 
-    ``actual`` has ``by, DAY_DATE, ANCHOR``, dimensions, measures; ``week`` the same with the day
-    named ``MAPPED_FROM``; ``spine`` has ``by, DAY_DATE, MAPPED_FROM``; ``factors`` is bounded.
+    The spine (at most 31 days per run) and the days present in the week (at most 7 per run)
+    are broadcast; the week rows stay where they are.
     """
-    scaled = factor_lookup(spine, factors, "DAY_DATE", "H_TARGET")
-    scaled = factor_lookup(scaled, factors, "MAPPED_FROM", "H_SOURCE")
-    scaled = scaled.select(*by, "DAY_DATE", "MAPPED_FROM", (F.col("H_TARGET") / F.col("H_SOURCE")).alias("SCALE"))
-
-    projected = week.join(F.broadcast(scaled), [*by, "MAPPED_FROM"]).select(
-        *by,
-        "DAY_DATE",
-        "MAPPED_FROM",
-        F.lit(FORECAST).alias("RECORD_TYPE"),
-        *dimensions,
-        *[(F.col(m) * F.col("SCALE")).alias(m) for m in measures],
+    projected = week.join(F.broadcast(spine), [*by, "MAPPED_FROM"])
+    projected = apply_holiday_multiplier(projected, measures, F.col("SCALE")).select(
+        *by, "DAY_DATE", "MAPPED_FROM", F.lit(FORECAST).alias("RECORD_TYPE"), *dimensions, *measures
     )
-
     week_days = week.select(*by, "MAPPED_FROM").distinct()
-    orphans = scaled.join(F.broadcast(week_days), [*by, "MAPPED_FROM"], "left_anti").select(
+    orphans = spine.join(F.broadcast(week_days), [*by, "MAPPED_FROM"], "left_anti").select(
         *by,
         "DAY_DATE",
         F.lit(None).cast("date").alias("MAPPED_FROM"),
@@ -122,21 +137,41 @@ def _assemble(
         *[F.lit(None).cast(dim_types[d]).alias(d) for d in dimensions],
         *[F.lit(0.0).alias(m) for m in measures],
     )
+    return projected.unionByName(orphans)
+
+
+def union_actual_forecast(actual: DataFrame, projected: DataFrame) -> DataFrame:
+    """Actual rows (no source day) followed by the projected rows, matched by column name."""
+    actual_rows = actual.withColumns(
+        {"MAPPED_FROM": F.lit(None).cast("date"), "RECORD_TYPE": F.lit(ACTUAL)}
+    ).drop("ANCHOR")
+    return actual_rows.unionByName(projected, allowMissingColumns=True)
 
+
+def _assemble(
+    actual: DataFrame,
+    week: DataFrame,
+    spine: DataFrame,
+    factors: DataFrame,
+    by: list[str],
+    dimensions: list[str],
+    measures: list[str],
+    dim_types: dict,
+    soften_anchor_day: bool,
+) -> DataFrame:
+    """Scales the spine, carries the last week forward and appends the actuals.
+
+    ``actual`` has ``by, DAY_DATE, ANCHOR``, dimensions, measures; ``week`` the same with the day
+    named ``MAPPED_FROM``; ``spine`` has ``by, DAY_DATE, MAPPED_FROM``; ``factors`` is bounded.
+    """
+    scaled = join_source_factor(join_target_factor(spine, factors), factors)
+    scaled = scaled.select(*by, "DAY_DATE", "MAPPED_FROM", (F.col("H_TARGET") / F.col("H_SOURCE")).alias("SCALE"))
+    projected = carry_forward_by_weekday(week, scaled, by, dimensions, measures, dim_types)
     if soften_anchor_day:
         actual = factor_lookup(actual, factors, "DAY_DATE", "H_DAY")
-        factor = F.when(F.col("DAY_DATE") == F.col("ANCHOR"), F.col("H_DAY")).otherwise(F.lit(1.0))
-        actual = actual.withColumns({m: F.col(m) * factor for m in measures})
-    actual_rows = actual.select(
-        *by,
-        "DAY_DATE",
-        F.lit(None).cast("date").alias("MAPPED_FROM"),
-        F.lit(ACTUAL).alias("RECORD_TYPE"),
-        *dimensions,
-        *measures,
-    )
-
-    out = actual_rows.unionByName(projected).unionByName(orphans)
+        on_anchor = F.when(F.col("DAY_DATE") == F.col("ANCHOR"), F.col("H_DAY")).otherwise(F.lit(1.0))
+        actual = apply_holiday_multiplier(actual, measures, on_anchor)
+    out = union_actual_forecast(actual.select(*by, "DAY_DATE", "ANCHOR", *dimensions, *measures), projected)
     return out.select(*by, *HEAD_COLUMNS, *dimensions, *[_never_null(F.col(m)).alias(m) for m in measures])
 
 
@@ -159,16 +194,12 @@ def month_end_forecast(
     dim_types = {d: panel.schema[d].dataType for d in dimensions}
     if anchor is None:
         return spark.createDataFrame([], forecast_schema(panel, dimensions, measures))
-    month_start = anchor.replace(day=1)
     month_end = last_day_of_month(anchor)
     p = panel.select(
         F.col(day_col).alias("DAY_DATE"), *dimensions, *[F.col(m).cast("double").alias(m) for m in measures]
     )
-    actual = p.where(F.col("DAY_DATE").between(F.lit(month_start), F.lit(anchor))).withColumn(
-        "ANCHOR", F.lit(anchor)
-    )
-    week = p.where(F.col("DAY_DATE").between(F.lit(anchor - dt.timedelta(days=6)), F.lit(anchor)))
-    week = week.withColumnRenamed("DAY_DATE", "MAPPED_FROM")
+    actual = month_to_date(p, anchor).withColumn("ANCHOR", F.lit(anchor))
+    week = trailing_week(p, anchor).withColumnRenamed("DAY_DATE", "MAPPED_FROM")
     spine = future_dates(spark, anchor)
     bounded = factors_between(factors, anchor - dt.timedelta(days=6), month_end)
     return _assemble(actual, week, spine, bounded, [], dimensions, measures, dim_types, soften_anchor_day)

@@ -69,6 +69,30 @@ def validate_panel(panel: DataFrame, date_col: str, dimensions: list[str], measu
     return explode_findings(panel.agg(*aggs), [floor, *rows])
 
 
+def check_row_floor(panel: DataFrame) -> DataFrame:
+    """Fails on 0 or 1 rows."""
+    return _only(validate_panel(panel, "", [], []), "row_floor")
+
+
+def check_dimensions(panel: DataFrame, dimensions: list[str]) -> DataFrame:
+    """A missing dimension fails; a dimension with nulls warns."""
+    return _only(validate_panel(panel, "", dimensions, []), "dimension")
+
+
+def check_measures(panel: DataFrame, measures: list[str]) -> DataFrame:
+    """A missing measure fails; a non-numeric one warns."""
+    return _only(validate_panel(panel, "", [], measures), "measure")
+
+
+def check_dates(panel: DataFrame, date_col: str) -> DataFrame:
+    """Fails when the date column is missing or a value is not a valid day."""
+    return _only(validate_panel(panel, date_col, [], []), "date")
+
+
+def _only(findings: DataFrame, check: str) -> DataFrame:
+    return findings.where(F.col("check") == F.lit(check))
+
+
 def check_history(panel: DataFrame, day_col: str = "CREATED_DAY") -> DataFrame:
     """Distinct days must reach 7 (days 2-7), the month length (month end) or the day of month."""
     stats = panel.agg(F.count_distinct(day_col).alias("n"), F.max(day_col).alias("t"))
@@ -98,6 +122,25 @@ def grade(latest: Column, delta: Column, has_baseline: Column) -> tuple[Column,
     return status, value
 
 
+def same_weekday_history(panel: DataFrame, anchor: dt.date, day_col: str = "CREATED_DAY") -> DataFrame:
+    """The anchor day and every earlier day with its weekday, tagged ``IS_LATEST``."""
+    day = F.col(day_col)
+    rows = panel.where((weekday(day) == F.lit(anchor.weekday())) & (day <= F.lit(anchor)))
+    return rows.withColumn("IS_LATEST", day == F.lit(anchor))
+
+
+def daily_totals(rows: DataFrame, measures: list[str], keys: list[str] = (), day_col: str = "CREATED_DAY") -> DataFrame:
+    """Exact totals of each measure per key and day (``DAY``); a day of only nulls totals 0."""
+    return rows.groupBy(*keys, F.col(day_col).alias("DAY")).agg(*[money_total(F.col(m)).alias(m) for m in measures])
+
+
+def normalize_holidays(df: DataFrame, factors: DataFrame, measures: list[str], day_col: str = "DAY") -> DataFrame:
+    """Restates each row as if its day had been no holiday: every measure divided by the day's
+    factor (times its magnifier); days without a factor are unchanged."""
+    scaled = factor_lookup(df, factors, day_col, "_H")
+    return scaled.withColumns({m: F.col(m) / F.col("_H") for m in measures}).drop("_H")
+
+
 def normalized_totals(
     rows: DataFrame,
     factors: DataFrame | None,
@@ -109,24 +152,15 @@ def normalized_totals(
 
     Output: ``keys, DAY, MEASURE, TOTAL``. With ``factors=None`` the totals are not normalized.
     """
-    totals = rows.groupBy(*keys, F.col(day_col).alias("DAY")).agg(*[money_total(F.col(m)).alias(m) for m in measures])
+    totals = daily_totals(rows, measures, keys, day_col)
     if factors is not None:
-        totals = factor_lookup(totals, factors, "DAY", "H")
-        totals = totals.select(*keys, "DAY", *[(F.col(m) / F.col("H")).alias(m) for m in measures])
-    return totals.unpivot([*keys, "DAY"], measures, "MEASURE", "TOTAL")
+        totals = normalize_holidays(totals, factors, measures)
+    return totals.select(*keys, "DAY", *measures).unpivot([*keys, "DAY"], measures, "MEASURE", "TOTAL")
 
 
-def gate_comparison(
-    panel: DataFrame,
-    factors: DataFrame | None,
-    anchor: dt.date,
-    measures: list[str],
-    day_col: str = "CREATED_DAY",
-) -> tuple[DataFrame, DataFrame]:
-    """``(latest, baselines)``: the anchor day's normalized total per measure, and each earlier
-    same-weekday day's total beside it with ``DELTA = BASELINE_TOTAL - LATEST_TOTAL``."""
-    same_dow = panel.where((weekday(F.col(day_col)) == F.lit(anchor.weekday())) & (F.col(day_col) <= F.lit(anchor)))
-    totals = normalized_totals(same_dow, factors, measures, [], day_col)
+def baseline_deltas(totals: DataFrame, anchor: dt.date) -> tuple[DataFrame, DataFrame]:
+    """``(latest, baselines)`` from per-day totals (``DAY, MEASURE, TOTAL``): the anchor day's
+    total per measure, and every earlier day's total with ``DELTA = BASELINE - LATEST``."""
     latest = totals.where(F.col("DAY") == F.lit(anchor)).select("MEASURE", F.col("TOTAL").alias("LATEST_TOTAL"))
     baselines = (
         totals.where(F.col("DAY") < F.lit(anchor))
@@ -142,6 +176,27 @@ def gate_comparison(
     return latest, baselines
 
 
+def nearest_shortfall(baselines: DataFrame) -> DataFrame:
+    """Per measure: number of baseline days and the smallest strictly positive delta ``D``."""
+    return baselines.groupBy("MEASURE").agg(
+        F.count(F.lit(1)).alias("N_BASE"),
+        F.min(F.when(F.col("DELTA") > 0, F.col("DELTA"))).alias("D"),
+    )
+
+
+def gate_comparison(
+    panel: DataFrame,
+    factors: DataFrame | None,
+    anchor: dt.date,
+    measures: list[str],
+    day_col: str = "CREATED_DAY",
+) -> tuple[DataFrame, DataFrame]:
+    """``(latest, baselines)``: the anchor day's normalized total per measure, and each earlier
+    same-weekday day's total beside it with ``DELTA = BASELINE_TOTAL - LATEST_TOTAL``."""
+    same_dow = same_weekday_history(panel, anchor, day_col)
+    return baseline_deltas(normalized_totals(same_dow, factors, measures, [], day_col), anchor)
+
+
 def completeness_gate(
     panel: DataFrame,
     factors: DataFrame | None,
@@ -155,10 +210,7 @@ def completeness_gate(
     ``factors=None`` compares plain totals, as the original job effectively did.
     """
     latest, baselines = gate_comparison(panel, factors, anchor, measures, day_col)
-    stats = baselines.groupBy("MEASURE").agg(
-        F.count(F.lit(1)).alias("N_BASE"),
-        F.min(F.when(F.col("DELTA") > 0, F.col("DELTA"))).alias("D"),
-    )
+    stats = nearest_shortfall(baselines)
     # Both sides hold one row per measure.
     joined = latest.join(F.broadcast(stats), "MEASURE", "left")
     status, value = grade(F.col("LATEST_TOTAL"), F.col("D"), F.coalesce(F.col("N_BASE"), F.lit(0)) > 0)
@@ -199,7 +251,7 @@ def completeness_by_key(
     A key with no row on a day totals 0 there. Instead of pairing every key with every baseline
     day, days where a key is absent are counted and contribute the delta ``0 - L`` once.
     """
-    same_dow = panel.where((weekday(F.col(day_col)) == F.lit(anchor.weekday())) & (F.col(day_col) <= F.lit(anchor)))
+    same_dow = same_weekday_history(panel, anchor, day_col).drop("IS_LATEST")
     n_base = same_dow.where(F.col(day_col) < F.lit(anchor)).select(day_col).distinct().count()
     totals = normalized_totals(same_dow, factors, measures, [key], day_col)
     keys = panel.select(key).distinct().select(key, F.explode(F.array(*[F.lit(m) for m in measures])).alias("MEASURE"))
