@@ -39,7 +39,7 @@ from monthcast.plans.common import (
     materialize,
     run_day,
 )
-from monthcast.sources.tables import read_facts
+from monthcast.sources.tables import FACT_SCHEMA, read_facts
 
 PANEL_COLUMNS = ["CREATED_DAY", "VERTICAL", "MEDIA_CHANNEL", *PANEL_MEASURES]
 
@@ -135,10 +135,20 @@ def vertical_month_end_forecast(spark: SparkSession, tables_dir: str, as_of=None
     return _forecast(spark, tables_dir, as_of, VERTICAL_SPEC)[0]
 
 
-def month_end_forecast_current_versions(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def month_end_forecast_current_versions(
+    spark: SparkSession, tables_dir: str, as_of=None, current_path: str | None = None
+) -> DataFrame:
     """The forecast on current fact versions only: reloaded copies and superseded restatements
-    are removed before the extract."""
-    facts = current_versions(read_facts(spark, tables_dir))
+    are removed before the extract.
+
+    ``current_path`` names a current-version table kept by ``fact_version_dedup`` or the
+    streaming dedup; reading it avoids deduplicating all history on every run (a restatement
+    may move a fact line to another day, so the window cannot be cut before deduplication).
+    """
+    if current_path is not None:
+        facts = spark.read.schema(FACT_SCHEMA).parquet(current_path)
+    else:
+        facts = current_versions(read_facts(spark, tables_dir))
     return _forecast(spark, tables_dir, as_of, facts=facts)[0]
 
 

@@ -14,9 +14,11 @@ from monthcast.sources.tables import FACT_SCHEMA, read_facts
 
 def fact_version_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the current version of every fact line (copies and superseded restatements
-    dropped) as a table and returns it."""
+    dropped) as a table and returns it. Rows are sorted by day within each file, so readers that
+    filter on the day skip whole row groups."""
     path = out_dir or scratch_dir(spark, "fact_current")
-    current_versions(read_facts(spark, tables_dir)).write.mode("errorifexists").parquet(path)
+    current = current_versions(read_facts(spark, tables_dir)).sortWithinPartitions("created_day")
+    current.write.mode("errorifexists").parquet(path)
     return spark.read.schema(FACT_SCHEMA).parquet(path)
 
 

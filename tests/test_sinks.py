@@ -147,3 +147,19 @@ def test_streams_after_a_stop_equal_batch_results(spark, tmp_path):
     assert_same_rows(panel.collect(), batch.collect())
     dedup = jobs.run_fact_dedup(jobs.fact_stream(spark, source), str(tmp_path / "d"), str(tmp_path / "dc"))
     assert dedup.count() == made_up_facts(spark).select("fact_id").distinct().count()
+
+
+def test_current_version_table_feeds_the_forecast(spark, tmp_path):
+    from monthcast.plans import daily, versions
+
+    wh = tmp_path / "warehouse"
+    made_up_facts(spark).write.parquet(str(wh / "exec_report.parquet"))
+    spark.createDataFrame([("3/2/2026", "made-up holiday", 0.5)],
+                          "day_date string, day_comments string, holiday_pct_modifier double") \
+        .write.parquet(str(wh / "holiday_calendar.parquet"))
+    stored = str(tmp_path / "current")
+    versions.fact_version_dedup(spark, str(wh), stored)
+    run = LAST + dt.timedelta(days=1)
+    a = daily.month_end_forecast_current_versions(spark, str(wh), run)
+    b = daily.month_end_forecast_current_versions(spark, str(wh), run, current_path=stored)
+    assert_same_rows(a.collect(), b.collect())
