@@ -107,3 +107,26 @@ SELECT coalesce(pl.VERTICAL, cl.VERTICAL) AS VERTICAL, coalesce(pl.MEASURE, cl.M
        round_even(pl.PROJECTED, -1) IS NOT DISTINCT FROM round_even(cl.CONTROL, -1) AS MATCH
 FROM pl FULL OUTER JOIN cl ON pl.VERTICAL = cl.VERTICAL AND pl.MEASURE = cl.MEASURE"""
 )
+
+_BACKTEST_LONG = " UNION ALL ".join(
+    f"SELECT VERTICAL, WEEKS_AHEAD, '{m}' AS MEASURE, S_{m} * SCALE AS F, {m} AS A FROM pairs" for m in PANEL_MEASURES
+)
+WEEKDAY_REPEAT_BACKTEST_SQL = f"""WITH fact_rows AS ({fact_rows(None)}),
+{CALENDAR_CTE},
+panel AS ({panel_select(["VERTICAL"], PANEL_MEASURES)}),
+pairs AS (
+    SELECT t.*, k.w AS WEEKS_AHEAD, {", ".join(f"s.{m} AS S_{m}" for m in PANEL_MEASURES)},
+           coalesce(ht.SOFTENER, 1.0) / coalesce(hs.SOFTENER, 1.0) AS SCALE
+    FROM panel t CROSS JOIN (VALUES (1), (2), (3), (4)) k(w)
+    JOIN panel s ON s.VERTICAL = t.VERTICAL AND s.CREATED_DAY = t.CREATED_DAY - 7 * k.w
+    LEFT JOIN cal ht ON ht.DAY_DATE = t.CREATED_DAY
+    LEFT JOIN cal hs ON hs.DAY_DATE = s.CREATED_DAY
+),
+long AS ({_BACKTEST_LONG}),
+g AS (SELECT VERTICAL, MEASURE, CAST(WEEKS_AHEAD AS INTEGER) AS WEEKS_AHEAD, count(*) AS N,
+             {money_total("A")} AS ACTUAL_SUM, {money_total("F")} AS FORECAST_SUM,
+             {money_total("abs(F - A)")} AS ABS_ERROR_SUM, {money_total("abs(A)")} AS ABS_ACTUAL
+      FROM long GROUP BY VERTICAL, MEASURE, WEEKS_AHEAD)
+SELECT VERTICAL, MEASURE, WEEKS_AHEAD, N, ACTUAL_SUM, FORECAST_SUM, ABS_ERROR_SUM,
+       CASE WHEN ABS_ACTUAL <> 0 THEN ABS_ERROR_SUM / ABS_ACTUAL END AS WAPE
+FROM g"""
