@@ -4,8 +4,10 @@ incremental panel store and the streaming jobs after a stop."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from monthcast.operators.holidays import load_holiday_calendar
 from monthcast.operators.snapshots import create_snapshot_table, read_snapshot_table, replace_snapshot, stamp_snapshot
@@ -163,3 +165,30 @@ def test_current_version_table_feeds_the_forecast(spark, tmp_path):
     a = daily.month_end_forecast_current_versions(spark, str(wh), run)
     b = daily.month_end_forecast_current_versions(spark, str(wh), run, current_path=stored)
     assert_same_rows(a.collect(), b.collect())
+
+
+def test_configured_specs_publish_or_block(spark, tmp_path):
+    from monthcast.plans.run import run_configured_specs
+    from monthcast.sources.tables import RUN_SPEC_SCHEMA
+
+    wh = tmp_path / "warehouse"
+    made_up_facts(spark).write.parquet(str(wh / "exec_report.parquet"))
+    spark.createDataFrame([("3/2/2026", "made-up holiday", 0.5)],
+                          "day_date string, day_comments string, holiday_pct_modifier double") \
+        .write.parquet(str(wh / "holiday_calendar.parquet"))
+    # Made-up job configurations: one per vertical, one with a misspelled dimension, one dry run.
+    specs = [
+        ("by_vertical", ["VERTICAL"], ["CLICK_REVENUE"], "CREATED_DAY", "by_vertical", "Insurance", 32, True),
+        ("misspelled", ["VERTICAL", "MEDIA_CHANNLE"], ["LEAD_COST"], "CREATED_DAY", "misspelled", "Insurance", 32, True),
+        ("dry_total", [], ["LEAD_COST"], "CREATED_DAY", "dry_total", None, 45, False),
+    ]
+    spark.createDataFrame(specs, RUN_SPEC_SCHEMA).write.parquet(str(wh / "run_specs.parquet"))
+    out = str(tmp_path / "targets")
+    summary = {r.SPEC_NAME: r for r in run_configured_specs(spark, str(wh), out, as_of=LAST + dt.timedelta(days=1)).collect()}
+    assert summary["by_vertical"].PUBLISHED and summary["by_vertical"].ROWS > 0
+    assert not summary["misspelled"].PUBLISHED and summary["misspelled"].BLOCKED_BY == "dimension:MEDIA_CHANNLE:FAIL"
+    assert not summary["dry_total"].PUBLISHED and summary["dry_total"].BLOCKED_BY is None
+    schema = StructType([SNAPSHOT_SCHEMA[c] for c in ["FORECAST_UPLOAD_TRUNC_DATE", "UPDATED_DATETIME", "DAY_DATE",
+                                                      "MAPPED_FROM", "RECORD_TYPE", "VERTICAL", "CLICK_REVENUE"]])
+    stored = read_snapshot_table(spark, os.path.join(out, "by_vertical"), schema)
+    assert stored.count() == summary["by_vertical"].ROWS
