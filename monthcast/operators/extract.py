@@ -68,7 +68,7 @@ def composite_measures(facts: DataFrame, measures: list[str] = PANEL_MEASURES) -
     return facts.withColumns({m: composite(m) for m in measures})
 
 
-def label_columns(facts: DataFrame, dimensions: list[str] = PANEL_DIMENSIONS) -> dict[str, Column]:
+def label_columns(dimensions: list[str] = PANEL_DIMENSIONS) -> dict[str, Column]:
     """Cleaned dimension expressions by output name."""
     exprs = {
         "VERTICAL": clean_vertical(F.col("vertical")),
@@ -87,7 +87,7 @@ def daily_rollup(
     """Sums each composite measure by day and cleaned dimensions."""
     labelled = rows.select(
         F.col(day_col).alias(day_col),
-        *[e.alias(n) for n, e in label_columns(rows, dimensions).items()],
+        *[e.alias(n) for n, e in label_columns(dimensions).items()],
         *[composite(m).alias(m) for m in measures],
     )
     return labelled.groupBy(day_col, *dimensions).agg(*[money_total(F.col(m)).alias(m) for m in measures])

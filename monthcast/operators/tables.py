@@ -48,19 +48,22 @@ def upsert_by_key(
 ) -> list:
     """Upserts full rows by ``keys`` into the table at ``path`` partitioned by ``part_col``.
 
-    ``updates`` must hold at most one row per key. Returns the partition values touched
-    (bounded by the partitions in one batch, for instance the days it covers).
+    ``updates`` must hold at most one row per key; it is persisted while in use, since a
+    streaming micro-batch must not be recomputed for each read. Returns the partition values
+    touched (bounded by the partitions in one batch, for instance the days it covers).
     """
     spark = updates.sparkSession
-    staged = stage(updates, staging_root)
-    touched = [r[0] for r in staged.select(part_col).distinct().collect()]
-    if not touched:
-        return []
-    merged = staged
-    if table_exists(spark, path):
-        stored = spark.read.parquet(path).where(F.col(part_col).isin(*touched))
-        kept = stored.join(staged.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(staged.select(*kept.columns))
-        merged = stage(merged, staging_root)
-    overwrite_partitions(merged, path, part_col)
-    return touched
+    updates = updates.persist()
+    try:
+        touched = [r[0] for r in updates.select(part_col).distinct().collect()]
+        if not touched:
+            return []
+        merged = updates
+        if table_exists(spark, path):
+            stored = spark.read.parquet(path).where(F.col(part_col).isin(*touched))
+            kept = stored.join(updates.select(*keys), keys, "left_anti")
+            merged = kept.unionByName(updates.select(*kept.columns))
+        overwrite_partitions(stage(merged, staging_root), path, part_col)
+        return touched
+    finally:
+        updates.unpersist()

@@ -227,7 +227,7 @@ def replay_panel(
     hi = (last - dt.timedelta(days=1)).isoformat()
     rows = segment_filter(facts.where((F.col("created_day") >= lo) & (F.col("created_day") <= hi)), spec.segment)
     rows = rows.withColumn(DAY, parse_iso_day(F.col("created_day"))).where(F.col(DAY).isNotNull())
-    labels = label_columns(rows, spec.dimensions)
+    labels = label_columns(spec.dimensions)
     partial = rows.groupBy(
         F.col(DAY).alias(DAY),
         first_run_day_seeing(F.col("loaded_at"), run_hour).alias("VISIBLE"),
