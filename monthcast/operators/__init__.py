@@ -1 +1 @@
-
+"""DataFrame operators: extract, forecast, holidays, quality checks, versions, sinks."""

@@ -96,6 +96,9 @@ def publish_jdbc(
     empty.option("dbtable", table).mode("append").save()
 
     jvm = spark.sparkContext._jvm
+    if "driver" in props:
+        # Drivers loaded with the job's jars are visible to DriverManager only once registered.
+        jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(props["driver"])
     jprops = jvm.java.util.Properties()
     for key, value in props.items():
         jprops.setProperty(key, str(value))
