@@ -188,7 +188,8 @@ def month_end_forecast(
 
     ``anchor`` is the latest day of the panel (see ``extract.anchor_day``); with ``None`` (an
     empty panel) the result is empty. ``soften_anchor_day`` also scales the anchor day's
-    actuals by that day's factor, as the original job did.
+    actuals by that day's factor, an older treatment of a holiday anchor kept for comparison
+    with snapshots built that way.
     """
     spark = panel.sparkSession
     dim_types = {d: panel.schema[d].dataType for d in dimensions}

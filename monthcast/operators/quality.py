@@ -207,7 +207,7 @@ def completeness_gate(
 ) -> DataFrame:
     """Grades each measure's shortfall on the anchor day (FAIL and NO_BASELINE block).
 
-    ``factors=None`` compares plain totals, as the original job effectively did.
+    ``factors=None`` compares plain totals, without holiday normalization.
     """
     latest, baselines = gate_comparison(panel, factors, anchor, measures, day_col)
     stats = nearest_shortfall(baselines)

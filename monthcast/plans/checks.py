@@ -67,7 +67,7 @@ def completeness_gate(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
 
 
 def completeness_gate_unnormalized(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """The gate as the original job effectively ran it: plain same-weekday totals."""
+    """The gate without holiday normalization: plain same-weekday totals."""
     panel, anchor, _ = run_panel(spark, tables_dir, as_of)
     if anchor is None:
         return _no_anchor(spark, "completeness_raw", PANEL_MEASURES)
