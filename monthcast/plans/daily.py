@@ -100,7 +100,7 @@ def month_end_forecast_from_facts(spark: SparkSession, tables_dir: str, as_of=No
 
 
 def forecast_as_written(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """The forecast with the original treatment of a holiday anchor: the anchor day's actuals
+    """The forecast with the older treatment of a holiday anchor: the anchor day's actuals
     are also scaled by that day's factor."""
     return _forecast(spark, tables_dir, as_of, soften=True)[0]
 
