@@ -91,8 +91,9 @@ def current_from_log(spark: SparkSession, log_path: str) -> DataFrame:
 
 def run_completeness_monitor(stream: DataFrame, factors: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Regrades load completeness as insurance rows arrive. Daily totals (one row per day) are
-    upserted each batch; the grades, which depend on a day and the four weeks before it, are
-    then recomputed from the totals table, which is bounded by the number of days."""
+    upserted each batch; then every day whose rows or baselines changed (a touched day and the
+    same weekday one to four weeks later) is regraded from the stored totals and its grades are
+    upserted. Both tables are partitioned by month."""
     totals_path = os.path.join(out_dir, "daily_totals")
     grades_path = os.path.join(out_dir, "grades")
     staging = os.path.join(out_dir, "staging")
@@ -101,17 +102,25 @@ def run_completeness_monitor(stream: DataFrame, factors: DataFrame, out_dir: str
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("MONTH", F.date_format("CREATED_DAY", "yyyy-MM"))
-        if not upsert_by_key(keyed, totals_path, ["CREATED_DAY"], "MONTH", staging):
-            return
-        stored = spark.read.parquet(totals_path).select("CREATED_DAY", *PANEL_MEASURES)
-        grades = stage(completeness_history(stored, factors, PANEL_MEASURES), staging)
-        grades.write.mode("overwrite").parquet(grades_path)
+        keyed = batch.withColumn("MONTH", F.date_format("CREATED_DAY", "yyyy-MM")).persist()
+        try:
+            days = [r[0] for r in keyed.select("CREATED_DAY").distinct().collect()]
+            if not days:
+                return
+            upsert_by_key(keyed, totals_path, ["CREATED_DAY"], "MONTH", staging)
+        finally:
+            keyed.unpersist()
+        affected = sorted({d + dt.timedelta(days=7 * k) for d in days for k in range(5)})
+        lo, hi = affected[0] - dt.timedelta(days=28), affected[-1]
+        stored = spark.read.parquet(totals_path).where(F.col("CREATED_DAY").between(F.lit(lo), F.lit(hi)))
+        grades = completeness_history(stored.select("CREATED_DAY", *PANEL_MEASURES), factors, PANEL_MEASURES)
+        grades = grades.where(F.col("DAY").isin(*affected)).withColumn("MONTH", F.date_format("DAY", "yyyy-MM"))
+        upsert_by_key(grades, grades_path, ["DAY", "MEASURE"], "MONTH", staging)
 
     _drain(totals, handle, checkpoint, "completeness_monitor")
     if not table_exists(spark, grades_path):
         return spark.createDataFrame([], "DAY date, MEASURE string, STATUS string, SHORTFALL double")
-    return spark.read.parquet(grades_path)
+    return spark.read.parquet(grades_path).select("DAY", "MEASURE", "STATUS", "SHORTFALL")
 
 
 def run_month_end_forecast(

@@ -192,3 +192,23 @@ def test_configured_specs_publish_or_block(spark, tmp_path):
                                                       "MAPPED_FROM", "RECORD_TYPE", "VERTICAL", "CLICK_REVENUE"]])
     stored = read_snapshot_table(spark, os.path.join(out, "by_vertical"), schema)
     assert stored.count() == summary["by_vertical"].ROWS
+
+
+def test_completeness_monitor_after_a_stop_equals_history(spark, tmp_path):
+    from monthcast.operators.quality import completeness_history
+    from monthcast.operators.extract import daily_rollup, select_facts
+
+    facts = made_up_facts(spark).withColumn("_D", F.to_date("loaded_at"))
+    source = str(tmp_path / "arrivals")
+    days = sorted(r[0] for r in facts.select("_D").distinct().collect())
+    cuts = [days[0], days[len(days) // 3], days[2 * len(days) // 3], days[-1] + dt.timedelta(days=1)]
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    factors = calendar(spark).factors
+    for lo, hi in zip(cuts, cuts[1:]):
+        facts.where((F.col("_D") >= lo) & (F.col("_D") < hi)).drop("_D").coalesce(1).write.mode("append").parquet(source)
+        grades = jobs.run_completeness_monitor(jobs.fact_stream(spark, source), factors, out, ckpt)
+    rows = select_facts(made_up_facts(spark))
+    expected = completeness_history(daily_rollup(rows, [], ["CALL_COST", "CALL_REVENUE", "CLICK_COST", "CLICK_REVENUE",
+                                                           "LEAD_COST", "LEAD_REVENUE"]), factors,
+                                    ["CALL_COST", "CALL_REVENUE", "CLICK_COST", "CLICK_REVENUE", "LEAD_COST", "LEAD_REVENUE"])
+    assert_same_rows(grades.collect(), expected.collect())
