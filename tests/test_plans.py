@@ -59,3 +59,31 @@ def test_reports_have_no_python_or_cartesian(spark, tables_dir):
     for job in (checks.completeness_gate, checks.completeness_gate_by_vertical, checks.completeness_history,
                 history.estimate_holiday_factors, daily.top_campaigns_month_to_date):
         assert not FORBIDDEN.search(plan_text(job(spark, tables_dir))), job.__name__
+
+
+def test_hot_campaign_is_summed_map_side(spark):
+    import datetime as dt
+
+    from monthcast.operators.extract import extract_panel
+    from monthcast.sources.tables import FACT_SCHEMA
+
+    # Made-up fact lines: campaign 1 holds a third of all rows.
+    names = [f.name for f in FACT_SCHEMA.fields]
+    rows = []
+    for i in range(3000):
+        campaign = 1 if i % 3 == 0 else 100 + i % 50
+        row = dict.fromkeys(names)
+        row.update(fact_id=i, created_day=f"2026-03-{1 + i % 9:02d}", vertical="Insurance, Auto",
+                   media_channel="Search", campaign_id=campaign, cpc_revenue=0.25 * (i % 7),
+                   loaded_at=dt.datetime(2026, 3, 11, tzinfo=dt.timezone.utc))
+        rows.append(tuple(row[n] for n in names))
+    facts = spark.createDataFrame(rows, FACT_SCHEMA).repartition(6)
+    panel = extract_panel(facts, dt.date(2026, 3, 10), dimensions=["CAMPAIGN_ID"], measures=["CLICK_REVENUE"])
+    plan = plan_text(panel)
+    assert plan.index("partial_sum") > plan.index("Exchange hashpartitioning")  # partial step sits below the shuffle
+    got = {(r.CREATED_DAY, r.CAMPAIGN_ID): r.CLICK_REVENUE for r in panel.collect()}
+    expected: dict = {}
+    for i in range(3000):
+        key = (dt.date(2026, 3, 1 + i % 9), 1 if i % 3 == 0 else 100 + i % 50)
+        expected[key] = expected.get(key, 0.0) + 0.25 * (i % 7)
+    assert got == expected
