@@ -66,7 +66,11 @@ def forecast_facts(
     return out, anchor
 
 
-def _forecast(spark, tables_dir, as_of, spec=DEFAULT_SPEC, soften=False, plain=False, facts=None):
+def run_forecast(spark, tables_dir, as_of=None, spec=DEFAULT_SPEC, soften=False, plain=False, facts=None):
+    """The forecast of one run day on a warehouse folder; returns the forecast and its anchor.
+
+    ``plain`` ignores the holiday calendar; ``facts`` replaces the fact table (for instance its
+    current versions)."""
     as_of = run_day(spark, tables_dir, as_of)
     facts = facts if facts is not None else read_facts(spark, tables_dir)
     factors = empty_factors(spark) if plain else holiday_calendar(spark, tables_dir).factors
@@ -96,43 +100,43 @@ def point_in_time_extract(spark: SparkSession, tables_dir: str, as_of=None, cuto
 
 def month_end_forecast_from_facts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Month-to-date actuals plus holiday-adjusted weekday repeats for every vertical and channel."""
-    return _forecast(spark, tables_dir, as_of)[0]
+    return run_forecast(spark, tables_dir, as_of)[0]
 
 
 def forecast_as_written(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The forecast with the older treatment of a holiday anchor: the anchor day's actuals
     are also scaled by that day's factor."""
-    return _forecast(spark, tables_dir, as_of, soften=True)[0]
+    return run_forecast(spark, tables_dir, as_of, soften=True)[0]
 
 
 def forecast_text_dates(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The forecast for a text-typed sink: ISO text dates, empty text for no source day."""
-    return text_dates(_forecast(spark, tables_dir, as_of)[0])
+    return text_dates(run_forecast(spark, tables_dir, as_of)[0])
 
 
 def plain_weekly_repeat(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The projection without holiday correction; the calendar is not read."""
-    return _forecast(spark, tables_dir, as_of, plain=True)[0]
+    return run_forecast(spark, tables_dir, as_of, plain=True)[0]
 
 
 def campaign_month_end_forecast(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Every insurance campaign as its own series, with the three revenue measures."""
-    return _forecast(spark, tables_dir, as_of, CAMPAIGN_SPEC)[0]
+    return run_forecast(spark, tables_dir, as_of, CAMPAIGN_SPEC)[0]
 
 
 def channel_month_end_forecast(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """One series per media channel across all verticals, insurance or not."""
-    return _forecast(spark, tables_dir, as_of, CHANNEL_SPEC)[0]
+    return run_forecast(spark, tables_dir, as_of, CHANNEL_SPEC)[0]
 
 
 def total_month_end_forecast(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Total insurance lead revenue and cost, no dimensions, over a 45-day window."""
-    return _forecast(spark, tables_dir, as_of, TOTAL_SPEC)[0]
+    return run_forecast(spark, tables_dir, as_of, TOTAL_SPEC)[0]
 
 
 def vertical_month_end_forecast(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Insurance click revenue and click cost per cleaned vertical, all channels together."""
-    return _forecast(spark, tables_dir, as_of, VERTICAL_SPEC)[0]
+    return run_forecast(spark, tables_dir, as_of, VERTICAL_SPEC)[0]
 
 
 def month_end_forecast_current_versions(
@@ -149,12 +153,12 @@ def month_end_forecast_current_versions(
         facts = spark.read.schema(FACT_SCHEMA).parquet(current_path)
     else:
         facts = current_versions(read_facts(spark, tables_dir))
-    return _forecast(spark, tables_dir, as_of, facts=facts)[0]
+    return run_forecast(spark, tables_dir, as_of, facts=facts)[0]
 
 
 def month_projection_summary(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Per series and measure: actual to date, forecast for the rest of the month, projected total."""
-    forecast, anchor = _forecast(spark, tables_dir, as_of)
+    forecast, anchor = run_forecast(spark, tables_dir, as_of)
     dims = ["VERTICAL", "MEDIA_CHANNEL"]
     long = forecast.unpivot([*dims, "RECORD_TYPE"], PANEL_MEASURES, "MEASURE", "VALUE")
     is_forecast = F.col("RECORD_TYPE") == F.lit(FORECAST)
@@ -185,7 +189,7 @@ def projected_totals(forecast: DataFrame, key: str = "VERTICAL", measures: list[
 
 def projected_month_totals(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Projected month total of each measure per cleaned vertical, as used for reconciliation."""
-    return projected_totals(_forecast(spark, tables_dir, as_of)[0])
+    return projected_totals(run_forecast(spark, tables_dir, as_of)[0])
 
 
 def forecast_time_params(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

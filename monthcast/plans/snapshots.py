@@ -12,7 +12,7 @@ from monthcast.functions.dates import weekday
 from monthcast.functions.measures import PANEL_MEASURES, money_sum, money_total
 from monthcast.operators.snapshots import STAMP, UPLOAD_DAY
 from monthcast.plans.common import run_day
-from monthcast.plans.daily import _forecast
+from monthcast.plans.daily import run_forecast
 from monthcast.sources.tables import SNAPSHOT_COLUMNS, read_snapshots, table_path
 
 KEY = ["DAY_DATE", "VERTICAL", "MEDIA_CHANNEL"]
@@ -189,7 +189,7 @@ def change_preview(new: DataFrame, old: DataFrame, measures: list[str] = PANEL_M
 
 def snapshot_change_preview(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """What today's forecast would change relative to the newest published upload."""
-    new, _ = _forecast(spark, tables_dir, as_of)
+    new, _ = run_forecast(spark, tables_dir, as_of)
     old = latest_published(snapshots(spark, tables_dir))
     return change_preview(new, old)
 
