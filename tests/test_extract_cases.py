@@ -109,3 +109,43 @@ def test_calendar_quarantine_and_runway(spark):
     assert (runway.status, runway.value) == ("WARN", None)
     runway = calendar_runway(cal.factors, dt.date(2026, 4, 1), k=5).first()
     assert (runway.status, runway.value) == ("PASS", 54.0)
+
+
+def test_label_helpers_and_composites(spark):
+    from pyspark.sql import functions as F
+
+    from monthcast.functions.labels import canonicalize_labels, label_missing
+    from monthcast.operators.extract import composite_measures
+    from monthcast.operators.holidays import holiday_factors
+
+    df = spark.createDataFrame([(None,), ("",), (" ",), ("Home Insurance",), ("Insurance, Home",), ("home insurance",)], "v string")
+    got = [tuple(r) for r in df.select(label_missing(F.col("v")), canonicalize_labels(F.col("v"))).collect()]
+    assert got == [("NULL", None), ("NULL", ""), (" ", " "), ("Home Insurance", "Insurance, Home"),
+                   ("Insurance, Home", "Insurance, Home"), ("home insurance", "home insurance")]
+    facts = spark.createDataFrame([fact(1, "2026-03-09", "x", "y", sh_call_net_revenue=2.5, call_center_revenue=None)], FACT_SCHEMA)
+    row = composite_measures(facts, ["CALL_REVENUE", "LEAD_COST"]).first()
+    assert (row.CALL_REVENUE, row.LEAD_COST) == (2.5, 0.0)
+    cal = spark.createDataFrame([(dt.date(2026, 1, 1), 0.5), (dt.date(2026, 1, 2), 1.25)], "DAY_DATE date, SOFTENER double")
+    assert [tuple(r) for r in holiday_factors(cal).orderBy("DAY_DATE").collect()] == [
+        (dt.date(2026, 1, 1), 0.5, 2.0), (dt.date(2026, 1, 2), 1.25, 0.8)]
+
+
+def test_text_dates_round_trip(spark):
+    from pyspark.sql import functions as F
+
+    from monthcast.operators.forecast import month_end_forecast, text_dates
+    from monthcast.operators.holidays import empty_factors
+
+    anchor = dt.date(2026, 3, 12)
+    rows = [(anchor - dt.timedelta(days=i), "A", float(i)) for i in range(10) if i != 3]
+    panel = spark.createDataFrame(rows, "CREATED_DAY date, SERIES string, M double")
+    typed = month_end_forecast(panel, empty_factors(spark), anchor, ["SERIES"], ["M"])
+    text = text_dates(typed)
+    assert dict(text.dtypes)["DAY_DATE"] == "string" and dict(text.dtypes)["MAPPED_FROM"] == "string"
+    back = text.select(
+        F.to_date("DAY_DATE").alias("DAY_DATE"),
+        F.when(F.col("MAPPED_FROM") != "", F.to_date("MAPPED_FROM")).alias("MAPPED_FROM"),
+        "RECORD_TYPE", "SERIES", "M",
+    )
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, typed.collect()), key=repr)
+    assert text.where(F.col("MAPPED_FROM") == "").count() == typed.where(F.col("MAPPED_FROM").isNull()).count()
