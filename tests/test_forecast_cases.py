@@ -130,3 +130,16 @@ def test_no_dimensions_and_empty_panel(spark):
     assert sorted((r.DAY_DATE, r.M) for r in out.collect())[-1] == (D(2026, 3, 31), 2.0)
     empty = month_end_forecast(panel.limit(0), empty_factors(spark), None, [], ["M"])
     assert empty.count() == 0 and empty.columns == ["DAY_DATE", "MAPPED_FROM", "RECORD_TYPE", "M"]
+
+
+def test_scaling_input_scales_output_and_dense_panel_row_count(spark):
+    anchor = D(2019, 11, 14)
+    series = ["S1", "S2", "S3"]
+    rows = [(anchor - dt.timedelta(days=i), s, 10.0 + i + k) for i in range(40) for k, s in enumerate(series)]
+    panel = spark.createDataFrame(rows, "CREATED_DAY date, SERIES string, M double")
+    doubled = spark.createDataFrame([(d, s, 2 * v) for d, s, v in rows], "CREATED_DAY date, SERIES string, M double")
+    one = {(r.DAY_DATE, r.SERIES): r.M for r in month_end_forecast(panel, factors_df(spark), anchor, ["SERIES"], ["M"]).collect()}
+    two = {(r.DAY_DATE, r.SERIES): r.M for r in month_end_forecast(doubled, factors_df(spark), anchor, ["SERIES"], ["M"]).collect()}
+    assert len(one) == len(series) * 30
+    assert one.keys() == two.keys()
+    assert all(two[k] == pytest.approx(2 * one[k]) for k in one)
