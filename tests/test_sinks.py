@@ -212,3 +212,18 @@ def test_completeness_monitor_after_a_stop_equals_history(spark, tmp_path):
                                                            "LEAD_COST", "LEAD_REVENUE"]), factors,
                                     ["CALL_COST", "CALL_REVENUE", "CLICK_COST", "CLICK_REVENUE", "LEAD_COST", "LEAD_REVENUE"])
     assert_same_rows(grades.collect(), expected.collect())
+
+
+def test_streaming_forecast_after_a_stop_equals_batch(spark, tmp_path):
+    facts = made_up_facts(spark).withColumn("_D", F.to_date("loaded_at"))
+    source = str(tmp_path / "arrivals")
+    days = sorted(r[0] for r in facts.select("_D").distinct().collect())
+    half = days[len(days) // 2]
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    run = LAST + dt.timedelta(days=1)
+    factors = calendar(spark).factors
+    for lo, hi in ((days[0], half), (half, days[-1] + dt.timedelta(days=1))):
+        facts.where((F.col("_D") >= lo) & (F.col("_D") < hi)).drop("_D").coalesce(1).write.mode("append").parquet(source)
+        streamed = jobs.run_month_end_forecast(jobs.fact_stream(spark, source), factors, run, out, ckpt)
+    batch, _ = forecast_facts(made_up_facts(spark), factors, run)
+    assert_same_rows(streamed.select(*batch.columns).collect(), batch.collect())
