@@ -130,3 +130,19 @@ g AS (SELECT VERTICAL, MEASURE, CAST(WEEKS_AHEAD AS INTEGER) AS WEEKS_AHEAD, cou
 SELECT VERTICAL, MEASURE, WEEKS_AHEAD, N, ACTUAL_SUM, FORECAST_SUM, ABS_ERROR_SUM,
        CASE WHEN ABS_ACTUAL <> 0 THEN ABS_ERROR_SUM / ABS_ACTUAL END AS WAPE
 FROM g"""
+
+PROJECTED_TARGET_ATTAINMENT_SQL = with_forecast(
+    f""", proj AS (
+    SELECT VERTICAL, {", ".join(f"{money_total(m)} AS {m}" for m in PANEL_MEASURES)}
+    FROM forecast_rows WHERE VERTICAL IS NOT NULL GROUP BY VERTICAL
+),
+a AS (SELECT max(DAY_DATE) FILTER (WHERE RECORD_TYPE = 'Actual') AS T FROM forecast_rows),
+t AS ({_TARGETS}),
+ctl AS (SELECT t.* FROM t, a WHERE t.TARGET_MONTH = strftime(a.T, '%Y-%m')),
+pl AS ({unpivot_measures("proj", ["VERTICAL"], "PROJECTED")}),
+cl AS ({unpivot_measures("ctl", ["TARGET_MONTH", "VERTICAL"], "TARGET")})
+SELECT cl.TARGET_MONTH, cl.VERTICAL, cl.MEASURE, coalesce(pl.PROJECTED, 0.0) AS PROJECTED, cl.TARGET,
+       CASE WHEN cl.TARGET IS NOT NULL AND cl.TARGET <> 0 THEN coalesce(pl.PROJECTED, 0.0) / cl.TARGET END AS RATIO,
+       cl.TARGET - coalesce(pl.PROJECTED, 0.0) AS GAP
+FROM cl LEFT JOIN pl ON pl.VERTICAL = cl.VERTICAL AND pl.MEASURE = cl.MEASURE"""
+)
