@@ -44,3 +44,16 @@ def connected_components(links: DataFrame, scratch: Scratch, name: str) -> DataF
             final = scratch.table(roots, name)
             scratch.drop(*made)
             return final
+
+
+def merge_components(roots: DataFrame | None, links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """``roots`` with the components that the new ``links`` (``a``, ``b``) join put together. Works on
+    the components' roots, so its cost follows the new links."""
+    if roots is None:
+        return connected_components(links, scratch, name)
+    a, b = (roots.select(F.col("id").alias(x), F.col("root").alias(f"{x}_root")) for x in "ab")
+    ends = links.join(a, "a", "left").join(b, "b", "left").select(F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b"))
+    tops = connected_components(scratch.table(ends.distinct(), f"{name}-links"), scratch, f"{name}-tops")
+    moved = roots.join(tops.select(F.col("id").alias("root"), F.col("root").alias("top")), "root", "left")
+    fresh = tops.join(roots.select("id"), "id", "left_anti")
+    return scratch.table(moved.select("id", F.coalesce("top", "root").alias("root")).union(fresh.select("id", "root")), name)

@@ -7,9 +7,9 @@ agree in a band of coordinates share a bucket.
 
 Buckets only propose links; each link is confirmed on the full shingle sets. Equal sets are one
 candidate. A bucket does not pair up its members: in each round they are compared with one of them,
-members that are already connected drop out, and another one is chosen, until rounds by the best
-connected and by a random member find no further link. With ``BANDS`` and ``ROWS`` as set, a pair at
-the threshold of 0.8 misses every bucket with a probability of about two in a million.
+buckets that are connected throughout drop out, and another member is chosen, until a round finds no
+further link. With ``BANDS`` and ``ROWS`` as set, a pair at the threshold of 0.8 misses every bucket
+with a probability of about two in a million.
 
 A document with fewer words than a shingle has its whole word sequence as its only shingle. Texts
 without words, and nulls, have no shingle and no links. Rows that repeat a ``doc_id`` get the same
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from monthcast.llm.components import connected_components
+from monthcast.llm.components import merge_components
 from monthcast.llm.scratch import Scratch, text_blocks, utf8
 from monthcast.llm.vocabulary import words_of
 
@@ -114,15 +114,15 @@ def are_similar(k: int, percent: int):
     return compare
 
 
-def _propose(members: DataFrame, roots: DataFrame | None, tested: DataFrame | None, by_size: bool, turn: int, percent: int) -> DataFrame:
-    """Pairs to test: each document with the leader that it shares most buckets with."""
-    current = members.withColumn("root", F.col("id"))
-    if roots is not None:
-        current = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    order = F.struct((-F.col("company") if by_size else F.xxhash64("id", F.lit(turn))).alias("order"), "id", "n_shingles", "root")
-    leaders = current.groupBy("bucket").agg(F.min(order).alias("leader"), F.min("root").alias("low"), F.max("root").alias("high"))
+def _propose(members: DataFrame, tested: DataFrame | None, turn: int, percent: int) -> DataFrame:
+    """Pairs to test. At first, the leader of a bucket is the member with the most company in all its
+    buckets, and a document meets the one leader that it shares most buckets with. Later, every
+    bucket draws its own leader, and the documents not connected to it yet meet all of theirs."""
+    drawn = F.xxhash64("id", "bucket", F.lit(turn)) if turn else -F.col("company")
+    order = F.struct(drawn.alias("order"), "id", "n_shingles", "root")
+    leaders = members.groupBy("bucket").agg(F.min(order).alias("leader"))
     pairs = (
-        current.join(leaders.where("low != high").select("bucket", "leader"), "bucket")
+        members.join(leaders, "bucket")
         .where("root != leader.root")
         .where(100 * F.least("n_shingles", "leader.n_shingles") >= percent * F.greatest("n_shingles", "leader.n_shingles"))
         .groupBy("id", F.col("leader.id").alias("other"))
@@ -130,9 +130,18 @@ def _propose(members: DataFrame, roots: DataFrame | None, tested: DataFrame | No
     )
     if tested is not None:
         pairs = pairs.join(tested, ["id", "other"], "left_anti")
+    if turn:
+        return pairs.select("id", "other")
     return pairs.groupBy("id").agg(F.max(F.struct("count", "other"))["other"].alias("other"))
 
 
+def _undecided(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The buckets that still hold members of different components, with their present roots."""
+    now = members.drop("root").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    mixed = now.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return now.join(mixed.select("bucket"), "bucket", "left_semi").select(*members.columns)
+
+
 def link_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (smallest ``doc_id`` reachable over links) and
     ``kept`` (whether that is the document itself) of every document (``doc_id``, ``text``)."""
@@ -146,13 +155,13 @@ def link_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> Data
     shared = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = scratch.table(spread.join(shared, "bucket"), "members")
     company = members.groupBy("id").agg(F.sum("size").alias("company"))
-    members = scratch.table(members.drop("size").join(company, "id"), "company")
+    members = scratch.table(members.drop("size").join(company, "id").withColumn("root", F.col("id")), "members0")
     scratch.drop("members")
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(members.select("id"), "id", "left_semi").dropDuplicates(["id"])
     texts = scratch.table(texts, "texts")
-    similar, roots, links, tested, idle, turn = are_similar(k, percent), None, None, None, 0, 0
-    while idle < 2:
-        pairs = scratch.table(_propose(members, roots, tested, turn % 2 == 0, turn, percent), f"pairs{turn}")
+    similar, roots, tested, turn, found, held = are_similar(k, percent), None, None, 0, True, "members0"
+    while found or turn < 2:
+        pairs = scratch.table(_propose(members, tested, turn, percent), f"pairs{turn}")
         result = scratch.table(
             pairs.join(texts, "id")
             .join(texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other")
@@ -161,12 +170,15 @@ def link_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> Data
         )
         tested = result.select("id", "other") if tested is None else tested.union(result.select("id", "other"))
         new = result.where("similar").select(F.col("id").alias("a"), F.col("other").alias("b"))
-        if new.limit(1).count():
-            links = new if links is None else links.union(new)
-            roots, idle = connected_components(links, scratch, f"roots{turn}"), 0
-        else:
-            idle += 1
+        found = new.limit(1).count() > 0
         turn += 1
+        if found:
+            roots = merge_components(roots, new, scratch, f"roots{turn}")
+            members = scratch.table(_undecided(members, roots), f"members{turn}")
+            scratch.drop(held)
+            held = f"members{turn}"
+            if not members.limit(1).count():
+                break
     if roots is not None:
         sets = sets.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     else:
