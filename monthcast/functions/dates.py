@@ -13,7 +13,7 @@ MICROS_PER_HOUR = 3_600_000_000
 
 
 # Shape of a valid text day: four-digit year, two-digit month and day, nothing around them.
-ISO_DAY_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 
 
 def parse_iso_day(col: Column) -> Column:
@@ -50,12 +50,6 @@ def utc_instant(day: dt.date, hour: int = 0) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day, hour, tzinfo=dt.timezone.utc)
 
 
-def utc_instant_col(day: Column, hour: int = 0) -> Column:
-    """``day`` at ``hour``:00 UTC as a timestamp column."""
-    micros = F.unix_date(day).cast("long") * F.lit(MICROS_PER_DAY) + F.lit(hour * MICROS_PER_HOUR)
-    return F.timestamp_micros(micros)
-
-
 def first_run_day_seeing(ts: Column, hour: int) -> Column:
     """First day ``r`` whose run at ``hour``:00 UTC sees a row loaded at ``ts`` (strictly before)."""
     shifted = F.unix_micros(ts) - F.lit(hour * MICROS_PER_HOUR)

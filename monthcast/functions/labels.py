@@ -45,10 +45,3 @@ def clean_channel(col: Column) -> Column:
 
 def clean_vertical(col: Column) -> Column:
     return label_missing(canonicalize_labels(col))
-
-
-def in_segment(col: Column, text: str | None) -> Column:
-    """True when the raw label contains ``text``; null labels never match. ``None`` keeps all."""
-    if text is None:
-        return F.lit(True)
-    return F.coalesce(col.contains(text), F.lit(False))

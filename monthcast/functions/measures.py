@@ -48,6 +48,17 @@ def money_sum(col: Column) -> Column:
     return F.sum(col.cast(MONEY)).cast("double")
 
 
+def value_sum(col: Column) -> Column:
+    """Order-independent sum of derived values (scaled forecasts, differences, means), which may have
+    more decimal places than money: eighteen are kept."""
+    return F.sum(col.cast(DecimalType(38, 18))).cast("double")
+
+
+def value_total(col: Column) -> Column:
+    """Like ``value_sum`` but 0 instead of null over an empty or all-null input."""
+    return F.coalesce(value_sum(col), F.lit(0.0))
+
+
 def money_total(col: Column) -> Column:
     """Like ``money_sum`` but 0 instead of null over an empty or all-null input."""
     return F.coalesce(money_sum(col), F.lit(0.0))

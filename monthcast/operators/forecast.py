@@ -245,16 +245,3 @@ def text_dates(forecast: DataFrame) -> DataFrame:
             "MAPPED_FROM": F.coalesce(F.date_format("MAPPED_FROM", "yyyy-MM-dd"), F.lit("")),
         }
     )
-
-
-def label_record_type(df: DataFrame, anchor: dt.date, day_col: str = "DAY_DATE") -> DataFrame:
-    """``Forecast`` after the anchor, ``Actual`` up to and including it."""
-    return df.withColumn(
-        "RECORD_TYPE", F.when(F.col(day_col) > F.lit(anchor), F.lit(FORECAST)).otherwise(F.lit(ACTUAL))
-    )
-
-
-def finalize_output(df: DataFrame, dimensions: list[str], measures: list[str], as_text: bool = False) -> DataFrame:
-    """Fills missing measures with 0 and fixes the column order; optionally renders text dates."""
-    out = df.select(*HEAD_COLUMNS, *dimensions, *[_never_null(F.col(m)).alias(m) for m in measures])
-    return text_dates(out) if as_text else out

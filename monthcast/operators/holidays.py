@@ -48,7 +48,7 @@ def load_holiday_calendar(raw: DataFrame) -> HolidayCalendar:
     )
     reason = (
         F.when(F.col("DAY_DATE").isNull(), F.lit("bad_date"))
-        .when(F.col("FACTOR") <= 0, F.lit("bad_factor"))
+        .when((F.col("FACTOR") <= 0) | F.isnan("FACTOR"), F.lit("bad_factor"))
     )
     tagged = parsed.withColumn("REASON", reason).withColumn("SOFTENER", F.coalesce("FACTOR", F.lit(1.0)))
     usable = tagged.where(F.col("REASON").isNull())

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from monthcast.functions.dates import as_timestamp
+from monthcast.operators.tables import stage
 from monthcast.sources.tables import SNAPSHOT_SCHEMA
 
 UPLOAD_DAY = "FORECAST_UPLOAD_TRUNC_DATE"
@@ -40,8 +41,11 @@ def partition_path(table_path: str, upload_day: dt.date) -> str:
 
 
 def replace_snapshot(stamped: DataFrame, table_path: str, upload_day: dt.date) -> None:
-    """Replaces the rows of ``upload_day`` in the snapshot table and keeps all other uploads."""
-    rows = stamped.where(F.col(UPLOAD_DAY) == F.lit(upload_day)).drop(UPLOAD_DAY)
+    """Replaces the rows of ``upload_day`` in the snapshot table and keeps all other uploads.
+
+    The new upload is computed and stored completely first, so a forecast that fails leaves the old
+    upload as it is; only the copy into the table replaces it."""
+    rows = stage(stamped.where(F.col(UPLOAD_DAY) == F.lit(upload_day)).drop(UPLOAD_DAY), os.path.join(table_path, "_staging"))
     rows.write.mode("overwrite").parquet(partition_path(table_path, upload_day))
 
 

@@ -18,7 +18,8 @@ from monthcast.functions.measures import revenue
 def current_versions(facts: DataFrame) -> DataFrame:
     """One row per ``fact_id``: its row with the greatest ``loaded_at``, all columns unchanged."""
     cols = facts.columns
-    latest = facts.groupBy("fact_id").agg(
+    # Ids rarely repeat, so a partial aggregate would only sort the rows once more before the shuffle.
+    latest = facts.repartition("fact_id").groupBy("fact_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("loaded_at")).alias("row")
     )
     return latest.select([F.col("row")[c].alias(c) for c in cols])

@@ -3,9 +3,9 @@
 Layout under the store folder: ``panel/`` (partitioned by ``CREATED_DAY``; every row carries
 ``APPLIED_UPTO``, the watermark of the step that last wrote its day) and ``watermark/`` (one row).
 A step reads only rows loaded after the stored watermark and up to the new one, sums them per
-day and series, and merges them into the days they touch. A day already tagged with the new
-watermark was written by an interrupted attempt of the same step and is skipped, so a rerun or a
-restart never counts a row twice. The watermark moves last.
+day and series, and merges them into the days they touch. A day tagged later than the stored watermark was
+written by an interrupted step; only rows loaded after its own tag are added to it, so resuming with
+the same or a later watermark never counts a row twice. The watermark moves last.
 """
 
 from __future__ import annotations
@@ -89,19 +89,20 @@ def upsert_panel(facts: DataFrame, store: str, watermark) -> int:
         return old_wm
     panel_path, _, staging = _paths(store)
     loaded = facts.where(_loaded_after(old_wm) & _loaded_upto(new_wm))
+    ahead = spark.read.parquet(panel_path).where(F.col("APPLIED_UPTO") > F.lit(old_wm)).select("CREATED_DAY", "APPLIED_UPTO")
+    applied: dict[int, list[str]] = {}
+    for day, upto in ahead.distinct().collect():  # days of interrupted steps only
+        applied.setdefault(upto, []).append(day.isoformat())
+    for upto, done in applied.items():
+        loaded = loaded.where(~F.coalesce(F.col("created_day").isin(*done), F.lit(False)) | _loaded_after(upto))
     batch = stage(history_panel(loaded), staging)
     days = [r[0] for r in batch.select("CREATED_DAY").distinct().collect()]
     if days:
-        stored = spark.read.parquet(panel_path).where(F.col("CREATED_DAY").isin(*days))
-        done = [r[0] for r in stored.where(F.col("APPLIED_UPTO") == F.lit(new_wm)).select("CREATED_DAY").distinct().collect()]
-        pending = [d for d in days if d not in set(done)]
-        if pending:
-            old = stored.where(F.col("CREATED_DAY").isin(*pending)).select(PANEL_COLUMNS)
-            new = batch.where(F.col("CREATED_DAY").isin(*pending)).select(PANEL_COLUMNS)
-            merged = old.unionByName(new).groupBy(*KEYS).agg(
-                *[F.sum(F.col(m).cast(MONEY)).cast("double").alias(m) for m in PANEL_MEASURES]
-            ).withColumn("APPLIED_UPTO", F.lit(new_wm))
-            overwrite_partitions(stage(merged, staging), panel_path, "CREATED_DAY")
+        old = spark.read.parquet(panel_path).where(F.col("CREATED_DAY").isin(*days)).select(PANEL_COLUMNS)
+        merged = old.unionByName(batch.select(PANEL_COLUMNS)).groupBy(*KEYS).agg(
+            *[F.sum(F.col(m).cast(MONEY)).cast("double").alias(m) for m in PANEL_MEASURES]
+        ).withColumn("APPLIED_UPTO", F.lit(new_wm))
+        overwrite_partitions(stage(merged, staging), panel_path, "CREATED_DAY")
     _write_watermark(spark, store, new_wm)
     return new_wm
 

@@ -24,10 +24,9 @@ from monthcast.operators.extract import (
     segment_filter,
     select_facts,
 )
-from monthcast.operators.findings import BLOCKING, FINDINGS_SCHEMA
+from monthcast.operators.findings import BLOCKING, FAIL, FINDINGS_SCHEMA
 from monthcast.operators.forecast import forecast_schema, month_end_forecast, month_end_forecast_by
 from monthcast.operators.holidays import HolidayCalendar, factors_between
-from monthcast.operators.quality import validate_panel
 from monthcast.operators.snapshots import (
     UPLOAD_DAY,
     read_snapshot_table,
@@ -92,10 +91,14 @@ def run_gated_forecast(
     rows = select_facts(facts, as_of, spec.window_days, spec.segment)
     panel = materialize(daily_rollup(rows, usable_dims, usable_measures))
     anchor = anchor_day(panel)
-    if usable_dims == spec.dimensions and usable_measures == spec.measures and spec.date_col == DAY:
-        findings = run_findings(panel, anchor, calendar.factors, as_of, spec.dimensions, spec.measures)
-    else:
-        findings = validate_panel(panel, spec.date_col, spec.dimensions, spec.measures)
+    # Every check runs for every spec; a declared name that is not exactly a provided column blocks.
+    findings = run_findings(panel, anchor, calendar.factors, as_of, usable_dims, usable_measures)
+    wrong = [("dimension", d) for d in spec.dimensions if d not in usable_dims]
+    wrong += [("measure", m) for m in spec.measures if m not in usable_measures]
+    wrong += [("date", spec.date_col)] if spec.date_col != DAY else []
+    if wrong:
+        missing = spark.createDataFrame([(role, name, FAIL, None) for role, name in wrong], FINDINGS_SCHEMA)
+        findings = missing.unionByName(findings)
     findings = findings.unionByName(calendar.findings())
     stored = write_findings(findings, findings_path, as_of, spec.name)
     blocked = stored.where(F.col("status").isin(*BLOCKING)).limit(1).count() > 0

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from monthcast.functions.dates import weekday
-from monthcast.functions.measures import PANEL_MEASURES, money_sum, money_total
+from monthcast.functions.measures import PANEL_MEASURES, value_sum, value_total
 from monthcast.operators.snapshots import STAMP, UPLOAD_DAY
 from monthcast.plans.common import run_day
 from monthcast.plans.daily import run_forecast
@@ -59,7 +59,7 @@ def pending_upload_days(spark: SparkSession, tables_dir: str, first=None, last=N
 
 
 def _mean(m: str) -> Column:
-    return (money_sum(F.col(m)) / F.count(F.lit(1))).alias(m)
+    return (value_sum(F.col(m)) / F.count(F.lit(1))).alias(m)
 
 
 def forecast_error_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,10 +78,10 @@ def forecast_error_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame
     f, t = F.col("v.F"), F.col("v.T")
     out = scored.groupBy("HORIZON", F.col("v.MEASURE").alias("MEASURE")).agg(
         F.count(F.lit(1)).alias("N"),
-        money_total(f).alias("FORECAST_SUM"),
-        money_total(t).alias("ACTUAL_SUM"),
-        money_total(F.abs(f - t)).alias("ABS_ERROR_SUM"),
-        money_total(F.abs(t)).alias("ABS_TRUTH"),
+        value_total(f).alias("FORECAST_SUM"),
+        value_total(t).alias("ACTUAL_SUM"),
+        value_total(F.abs(f - t)).alias("ABS_ERROR_SUM"),
+        value_total(F.abs(t)).alias("ABS_TRUTH"),
     )
     wape = F.when(F.col("ABS_TRUTH") != 0, F.col("ABS_ERROR_SUM") / F.col("ABS_TRUTH"))
     return out.select("HORIZON", "MEASURE", "N", "FORECAST_SUM", "ACTUAL_SUM", "ABS_ERROR_SUM", wape.alias("WAPE"))
@@ -92,7 +92,7 @@ def snapshot_forecast_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = latest_stamps(snapshots(spark, tables_dir)).where(F.col("VERTICAL").isNotNull())
     keys = [UPLOAD_DAY, "MONTH", "VERTICAL"]
     totals = snap.groupBy(UPLOAD_DAY, F.date_format("DAY_DATE", "yyyy-MM").alias("MONTH"), "VERTICAL").agg(
-        *[money_total(F.col(m)).alias(m) for m in PANEL_MEASURES]
+        *[value_total(F.col(m)).alias(m) for m in PANEL_MEASURES]
     ).unpivot(keys, PANEL_MEASURES, "MEASURE", "PROJECTED_TOTAL")
     prev = F.lag("PROJECTED_TOTAL").over(Window.partitionBy("MONTH", "VERTICAL", "MEASURE").orderBy(UPLOAD_DAY))
     return totals.select(*keys, "MEASURE", "PROJECTED_TOTAL", (F.col("PROJECTED_TOTAL") - prev).alias("CHANGE"))
@@ -159,7 +159,7 @@ def change_preview(new: DataFrame, old: DataFrame, measures: list[str] = PANEL_M
     """Per key and measure, what ``new`` would change relative to ``old`` (nulls match nulls)."""
 
     def side(df: DataFrame, tag: str) -> DataFrame:
-        return df.groupBy(*KEY).agg(*[money_total(F.col(m)).alias(f"{tag}_{m}") for m in measures]).select(
+        return df.groupBy(*KEY).agg(*[value_total(F.col(m)).alias(f"{tag}_{m}") for m in measures]).select(
             *[F.col(k).alias(f"{tag}_{k}") for k in KEY], F.lit(True).alias(f"{tag}_present"),
             *[f"{tag}_{m}" for m in measures],
         )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from monthcast.functions.measures import PANEL_MEASURES
-from monthcast.plans.sql_parts import RUN_DAY, forecast_sql, money, money_total
+from monthcast.plans.sql_parts import RUN_DAY, forecast_sql, value, value_total
 
 _M = PANEL_MEASURES
 SNAP_CTE = (
@@ -37,15 +37,15 @@ FORECAST_ERROR_BY_HORIZON_SQL = f"""WITH {SNAP_CTE},
 act AS (SELECT * FROM latest WHERE RECORD_TYPE = 'Actual'),
 lu AS (SELECT DAY_DATE, VERTICAL, MEDIA_CHANNEL, max(U) AS U FROM act GROUP BY DAY_DATE, VERTICAL, MEDIA_CHANNEL),
 truth AS (
-    SELECT a.DAY_DATE, a.VERTICAL, a.MEDIA_CHANNEL, {", ".join(f"{money(f"a.{m}")} / count(*) AS T_{m}" for m in _M)}
+    SELECT a.DAY_DATE, a.VERTICAL, a.MEDIA_CHANNEL, {", ".join(f"{value(f"a.{m}")} / count(*) AS T_{m}" for m in _M)}
     FROM act a JOIN lu ON a.DAY_DATE = lu.DAY_DATE AND a.VERTICAL = lu.VERTICAL AND a.MEDIA_CHANNEL = lu.MEDIA_CHANNEL
                       AND a.U = lu.U
     GROUP BY a.DAY_DATE, a.VERTICAL, a.MEDIA_CHANNEL
 ),
 fc AS (SELECT * FROM latest WHERE RECORD_TYPE = 'Forecast'),
 scored AS ({_SCORED}),
-g AS (SELECT HORIZON, MEASURE, count(*) AS N, {money_total("F")} AS FORECAST_SUM, {money_total("T")} AS ACTUAL_SUM,
-             {money_total("abs(F - T)")} AS ABS_ERROR_SUM, {money_total("abs(T)")} AS ABS_TRUTH
+g AS (SELECT HORIZON, MEASURE, count(*) AS N, {value_total("F")} AS FORECAST_SUM, {value_total("T")} AS ACTUAL_SUM,
+             {value_total("abs(F - T)")} AS ABS_ERROR_SUM, {value_total("abs(T)")} AS ABS_TRUTH
       FROM scored GROUP BY HORIZON, MEASURE)
 SELECT HORIZON, MEASURE, N, FORECAST_SUM, ACTUAL_SUM, ABS_ERROR_SUM,
        CASE WHEN ABS_TRUTH <> 0 THEN ABS_ERROR_SUM / ABS_TRUTH END AS WAPE
@@ -56,7 +56,7 @@ _DRIFT_LONG = " UNION ALL ".join(
 )
 SNAPSHOT_FORECAST_DRIFT_SQL = f"""WITH {SNAP_CTE},
 t AS (SELECT U AS FORECAST_UPLOAD_TRUNC_DATE, strftime(DAY_DATE, '%Y-%m') AS MONTH, VERTICAL,
-             {", ".join(f"{money_total(m)} AS {m}" for m in _M)}
+             {", ".join(f"{value_total(m)} AS {m}" for m in _M)}
       FROM latest WHERE VERTICAL IS NOT NULL GROUP BY ALL),
 long AS ({_DRIFT_LONG})
 SELECT FORECAST_UPLOAD_TRUNC_DATE, MONTH, VERTICAL, MEASURE, PROJECTED_TOTAL,
@@ -84,7 +84,7 @@ _RESTATED_LONG = " UNION ALL ".join(
     for m in _M
 )
 ACTUAL_RESTATEMENT_REPORT_SQL = f"""WITH {SNAP_CTE},
-pu AS (SELECT DAY_DATE, VERTICAL, MEDIA_CHANNEL, U, {", ".join(f"{money(m)} / count(*) AS {m}" for m in _M)}
+pu AS (SELECT DAY_DATE, VERTICAL, MEDIA_CHANNEL, U, {", ".join(f"{value(m)} / count(*) AS {m}" for m in _M)}
        FROM latest WHERE RECORD_TYPE = 'Actual' GROUP BY DAY_DATE, VERTICAL, MEDIA_CHANNEL, U),
 k AS (SELECT DAY_DATE, VERTICAL, MEDIA_CHANNEL, min(U) AS FU, max(U) AS LU FROM pu
       GROUP BY DAY_DATE, VERTICAL, MEDIA_CHANNEL HAVING count(*) >= 2),
@@ -109,9 +109,9 @@ def _preview_long() -> str:
 SNAPSHOT_CHANGE_PREVIEW_SQL = f"""WITH new_rows AS ({forecast_sql()}),
 {SNAP_CTE},
 old_rows AS (SELECT * FROM snap WHERE {_NEWEST}),
-n AS (SELECT DAY_DATE, VERTICAL, MEDIA_CHANNEL, {", ".join(f"{money_total(m)} AS {m}" for m in _M)}, true AS p
+n AS (SELECT DAY_DATE, VERTICAL, MEDIA_CHANNEL, {", ".join(f"{value_total(m)} AS {m}" for m in _M)}, true AS p
       FROM new_rows GROUP BY DAY_DATE, VERTICAL, MEDIA_CHANNEL),
-o AS (SELECT DAY_DATE, VERTICAL, MEDIA_CHANNEL, {", ".join(f"{money_total(m)} AS {m}" for m in _M)}, true AS p
+o AS (SELECT DAY_DATE, VERTICAL, MEDIA_CHANNEL, {", ".join(f"{value_total(m)} AS {m}" for m in _M)}, true AS p
       FROM old_rows GROUP BY DAY_DATE, VERTICAL, MEDIA_CHANNEL),
 j AS (SELECT {", ".join(f"CASE WHEN n.p THEN n.{k} ELSE o.{k} END AS {k}" for k in _KEY)},
              n.p IS NOT NULL AS HN, o.p IS NOT NULL AS HO,

@@ -51,6 +51,15 @@ def money(expr: str) -> str:
     return f"CAST(CAST(SUM(CAST({expr} AS DECIMAL(30,8))) AS VARCHAR) AS DOUBLE)"
 
 
+def value(expr: str) -> str:
+    """Exact sum of derived values with eighteen decimal places, as double."""
+    return f"CAST(CAST(SUM(CAST({expr} AS DECIMAL(38, 18))) AS VARCHAR) AS DOUBLE)"
+
+
+def value_total(expr: str) -> str:
+    return f"coalesce({value(expr)}, 0.0)"
+
+
 def money_total(expr: str) -> str:
     return f"coalesce({money(expr)}, 0.0)"
 

@@ -24,18 +24,13 @@ def fact_version_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def quarantine_bad_fact_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the fact rows whose business day is missing or invalid, with a reason, and returns
-    them. The remaining rows pass on unchanged through ``split_bad_fact_rows``."""
+    them. The remaining rows pass on unchanged through ``operators.quality.quarantine_bad_days``."""
     path = out_dir or scratch_dir(spark, "fact_quarantine")
     quarantined, _ = quarantine_bad_days(read_facts(spark, tables_dir))
     quarantined.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
-def split_bad_fact_rows(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(quarantined, clean)`` for a pipeline that keeps going with the clean rows."""
-    return quarantine_bad_days(facts)
-
-
 def fact_restatement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact lines restated after their first load: versions and first and last revenue."""
     return restatements(read_facts(spark, tables_dir))

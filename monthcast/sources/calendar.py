@@ -12,7 +12,8 @@ def read_holiday_calendar(spark: SparkSession, path: str, sep: str | None = None
     """Loads a headed calendar: ``.txt`` is tab-separated, ``.csv`` comma-separated, and a
     ``.parquet`` path is the calendar kept as a warehouse table. Other file types are rejected.
 
-    Columns are ``day_date`` (month/day/year text), ``day_comments`` and ``holiday_pct_modifier``.
+    Columns are ``day_date`` (month/day/year text), ``day_comments`` and ``holiday_pct_modifier``,
+    NaN where a text file holds something that is not a number.
     """
     lowered = path.rstrip("/").lower()
     if lowered.endswith(".parquet"):
@@ -27,11 +28,14 @@ def read_holiday_calendar(spark: SparkSession, path: str, sep: str | None = None
         default_sep = ","
     else:
         raise ValueError(f"holiday calendar must be a .txt or .csv file: {path}")
-    return spark.read.csv(
+    text = spark.read.csv(
         path,
         header=True,
         sep=sep or default_sep,
-        schema=CALENDAR_SCHEMA,
+        schema=", ".join(f"{name} string" for name in CALENDAR_SCHEMA.fieldNames()),
         enforceSchema=False,
         mode="PERMISSIVE",
     )
+    factor = F.trim(F.col("holiday_pct_modifier"))
+    number = F.when(factor != "", F.coalesce(factor.try_cast("double"), F.lit(float("nan"))))
+    return text.withColumn("holiday_pct_modifier", number)

@@ -103,7 +103,9 @@ def read_facts(spark: SparkSession, tables_dir: str, name: str = "exec_report")
 def read_control_totals(spark: SparkSession, path: str) -> DataFrame:
     """Control totals per month and vertical, from a Parquet table or a headed CSV file."""
     if path.endswith(".csv"):
-        return spark.read.csv(path, header=True, schema=TARGET_SCHEMA)
+        # By header name: the file's columns may come in any order.
+        named = spark.read.csv(path, header=True)
+        return named.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in TARGET_SCHEMA.fields])
     return spark.read.schema(TARGET_SCHEMA).parquet(path)
 
 

@@ -124,25 +124,34 @@ def run_completeness_monitor(stream: DataFrame, factors: DataFrame, out_dir: str
 
 
 def run_month_end_forecast(
-    stream: DataFrame, factors: DataFrame, as_of: dt.date, out_dir: str, checkpoint: str
+    stream: DataFrame, factors: DataFrame, as_of: dt.date, out_dir: str, checkpoint: str, window_days: int = 32
 ) -> DataFrame:
-    """Refreshes the month-end projection after every batch: the extract window's panel is
-    upserted, then the forecast is recomputed from the stored panel (small: days by series)
-    and replaces the previous one. The anchor moves forward as newer days arrive."""
+    """Refreshes the month-end projection after every batch: the panel of all days is upserted, then
+    the forecast is recomputed from the extract window of ``as_of`` in the stored panel (small:
+    days by series) and replaces the previous one. The window never filters the stream, so rows
+    that arrive before or after their run day count in later runs on the same checkpoint."""
     panel_path = os.path.join(out_dir, "panel")
     forecast_path = os.path.join(out_dir, "forecast")
     staging = os.path.join(out_dir, "staging")
-    rollup = daily_rollup(select_facts(stream, as_of))
+    rollup = daily_rollup(select_facts(stream))
     spark = stream.sparkSession
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not upsert_by_key(batch, panel_path, PANEL_KEYS, "CREATED_DAY", staging):
-            return
+    def refresh() -> None:
+        first, last = as_of - dt.timedelta(days=window_days), as_of - dt.timedelta(days=1)
         panel = spark.read.parquet(panel_path).select(*PANEL_KEYS, *PANEL_MEASURES)
+        panel = panel.where(F.col("CREATED_DAY").between(F.lit(first), F.lit(last)))
+        if anchor_day(panel) is None:
+            return
         forecast = month_end_forecast(panel, factors, anchor_day(panel), PANEL_DIMENSIONS, PANEL_MEASURES)
         stage(forecast, staging).write.mode("overwrite").parquet(forecast_path)
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if upsert_by_key(batch, panel_path, PANEL_KEYS, "CREATED_DAY", staging):
+            refresh()
+
     _drain(rollup, handle, checkpoint, "month_end_forecast")
+    if table_exists(spark, panel_path):
+        refresh()  # the run day may have moved on without new rows
     if not table_exists(spark, forecast_path):
         empty = spark.createDataFrame([], "CREATED_DAY date, VERTICAL string, MEDIA_CHANNEL string")
         return spark.createDataFrame([], forecast_schema(empty, PANEL_DIMENSIONS, PANEL_MEASURES))
