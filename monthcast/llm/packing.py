@@ -50,7 +50,9 @@ def best_mixes(sizes: np.ndarray, demand: np.ndarray, capacity: int, rounds: int
             top = values.argmax()
             if values[top] > best[c] + 1e-12:
                 best[c], last[c] = values[top], fits[top]
-        if best[capacity] <= 1 + 1e-7:
+        # No plan needs fewer than this many sequences over the best value, so stop when that is near.
+        needed = float(price @ demand)
+        if needed - needed / best[capacity] < max(0.5, 0.0005 * needed):
             break
         mix, c = np.zeros(n), capacity
         while c > 0:
