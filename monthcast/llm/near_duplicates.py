@@ -6,8 +6,8 @@ places, so that a shingle's values for all coordinates lie side by side in memor
 agree in a band of coordinates share a bucket.
 
 Buckets only propose links; each link is confirmed on the full shingle sets. Equal sets are one
-candidate. A bucket does not pair up its members: in each round they are compared with one of them,
-buckets that are connected throughout drop out, and another member is chosen, until a round finds no
+candidate. A bucket does not pair up its members: they are compared with one of them, buckets that are
+then connected throughout drop out, and further rounds choose another member each, until one finds no
 further link. With ``BANDS`` and ``ROWS`` as set, a pair at the threshold of 0.8 misses every bucket
 with a probability of about two in a million.
 
@@ -135,11 +135,15 @@ def _propose(members: DataFrame, tested: DataFrame | None, turn: int, percent: i
     return pairs.groupBy("id").agg(F.max(F.struct("count", "other"))["other"].alias("other"))
 
 
-def _undecided(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The buckets that still hold members of different components, with their present roots."""
+def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
     now = members.drop("root").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    return now.select(*members.columns)
+
+
+def _undecided(now: DataFrame) -> DataFrame:
+    """The buckets that still hold members of different components."""
     mixed = now.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    return now.join(mixed.select("bucket"), "bucket", "left_semi").select(*members.columns)
+    return now.join(mixed.select("bucket"), "bucket", "left_semi").select(*now.columns)
 
 
 def link_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
@@ -174,7 +178,10 @@ def link_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> Data
         turn += 1
         if found:
             roots = merge_components(roots, new, scratch, f"roots{turn}")
-            members = scratch.table(_undecided(members, roots), f"members{turn}")
+            # The first round connects nearly all that belongs together. Later ones settle few buckets,
+            # which cost less to carry along than to look for.
+            members = _with_roots(members, roots)
+            members = scratch.table(_undecided(members) if turn == 1 else members, f"members{turn}")
             scratch.drop(held)
             held = f"members{turn}"
             if not members.limit(1).count():
