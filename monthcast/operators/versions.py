@@ -25,6 +25,16 @@ def current_versions(facts: DataFrame) -> DataFrame:
     return latest.select([F.col("row")[c].alias(c) for c in cols])
 
 
+def keep_current_versions(facts: DataFrame) -> DataFrame:
+    """The rows of ``current_versions``, for readers of a few days or columns.
+
+    Only ``fact_id`` and ``loaded_at`` are read from all history. Copies are equal in every column,
+    so the day and the vertical can be part of their key, which lets filters on them reach the scan."""
+    newest = facts.groupBy("fact_id").agg(F.max("loaded_at").alias("loaded_at"))
+    kept = facts.join(newest, ["fact_id", "loaded_at"], "left_semi")
+    return kept.dropDuplicates(["fact_id", "created_day", "vertical"]).select(*facts.columns)
+
+
 def restatements(facts: DataFrame) -> DataFrame:
     """Fact lines with two or more versions (distinct ``loaded_at``), with first and last revenue."""
     versions = facts.select("fact_id", "loaded_at", revenue().alias("REVENUE")).dropDuplicates(["fact_id", "loaded_at"])

@@ -10,7 +10,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from monthcast.functions.dates import as_timestamp, last_day_of_month, utc_instant
 from monthcast.functions.measures import PANEL_MEASURES, REVENUE_MEASURES, money_total, revenue
@@ -29,7 +28,7 @@ from monthcast.operators.forecast import (
     time_params,
 )
 from monthcast.operators.holidays import empty_factors, factor_lookup, factors_between
-from monthcast.operators.versions import current_versions
+from monthcast.operators.versions import keep_current_versions
 from monthcast.plans.common import (
     DEFAULT_SPEC,
     RUN_HOUR,
@@ -51,6 +50,13 @@ TOTAL_SPEC = ForecastSpec(dimensions=[], measures=["LEAD_COST", "LEAD_REVENUE"],
 VERTICAL_SPEC = ForecastSpec(dimensions=["VERTICAL"], measures=["CLICK_COST", "CLICK_REVENUE"], name="insurance_vertical")
 
 
+def stored_panel(facts: DataFrame, as_of: dt.date, spec: ForecastSpec = DEFAULT_SPEC) -> tuple[DataFrame, dt.date | None]:
+    """The daily panel of one run day, written once, and its last day."""
+    rows = select_facts(facts, as_of, spec.window_days, spec.segment)
+    panel = materialize(daily_rollup(rows, spec.dimensions, spec.measures))
+    return panel, anchor_day(panel)
+
+
 def forecast_facts(
     facts: DataFrame,
     factors: DataFrame,
@@ -59,9 +65,7 @@ def forecast_facts(
     soften_anchor_day: bool = False,
 ) -> tuple[DataFrame, dt.date | None]:
     """Extract, anchor and forecast for one run day; returns the forecast and its anchor."""
-    rows = select_facts(facts, as_of, spec.window_days, spec.segment)
-    panel = materialize(daily_rollup(rows, spec.dimensions, spec.measures))
-    anchor = anchor_day(panel)
+    panel, anchor = stored_panel(facts, as_of, spec)
     out = month_end_forecast(panel, factors, anchor, spec.dimensions, spec.measures, "CREATED_DAY", soften_anchor_day)
     return out, anchor
 
@@ -146,13 +150,13 @@ def month_end_forecast_current_versions(
     are removed before the extract.
 
     ``current_path`` names a current-version table kept by ``fact_version_dedup`` or the
-    streaming dedup; reading it avoids deduplicating all history on every run (a restatement
-    may move a fact line to another day, so the window cannot be cut before deduplication).
+    streaming dedup; reading it avoids looking up the newest load of every fact line in all
+    history (a restatement may move a fact line out of the window).
     """
     if current_path is not None:
         facts = spark.read.schema(FACT_SCHEMA).parquet(current_path)
     else:
-        facts = current_versions(read_facts(spark, tables_dir))
+        facts = keep_current_versions(read_facts(spark, tables_dir))
     return run_forecast(spark, tables_dir, as_of, facts=facts)[0]
 
 
@@ -202,15 +206,17 @@ def forecast_holiday_effect(spark: SparkSession, tables_dir: str, as_of=None) ->
     """For each forecast day, the holiday factors that scale its weekly repeat and the projected
     revenue with and without them."""
     as_of = run_day(spark, tables_dir, as_of)
-    facts = read_facts(spark, tables_dir)
     factors = holiday_calendar(spark, tables_dir).factors
-    adjusted, anchor = forecast_facts(facts, factors, as_of)
+    panel, anchor = stored_panel(read_facts(spark, tables_dir), as_of)
     if anchor is None:
         return spark.createDataFrame(
             [], "DAY_DATE date, SOURCE_DAY date, TARGET_FACTOR double, SOURCE_FACTOR double, SCALE double, "
             "PLAIN_REVENUE double, ADJUSTED_REVENUE double"
         )
-    plain, _ = forecast_facts(facts, empty_factors(spark), as_of)
+    adjusted, plain = (
+        month_end_forecast(panel, f, anchor, DEFAULT_SPEC.dimensions, DEFAULT_SPEC.measures, "CREATED_DAY")
+        for f in (factors, empty_factors(spark))
+    )
 
     def day_revenue(df: DataFrame, name: str) -> DataFrame:
         total = sum((F.col(m) for m in REVENUE_MEASURES[1:]), F.col(REVENUE_MEASURES[0]))
@@ -242,19 +248,17 @@ def top_campaigns_month_to_date(spark: SparkSession, tables_dir: str, as_of=None
     share of the month's total. Ties at rank ``k`` are all kept."""
     as_of = run_day(spark, tables_dir, as_of)
     rows = select_facts(read_facts(spark, tables_dir), as_of)
-    anchor = anchor_day(rows)
-    schema = "CAMPAIGN_ID bigint, REVENUE double, SHARE double, RANK int"
+    days = rows.groupBy("CREATED_DAY", F.col("campaign_id").alias("CAMPAIGN_ID")).agg(money_total(revenue()).alias("REVENUE"))
+    days = materialize(days, "campaign_days")
+    anchor = anchor_day(days)
     if anchor is None:
-        return spark.createDataFrame([], schema)
-    month = rows.where(F.col("CREATED_DAY") >= F.lit(anchor.replace(day=1)))
-    per_campaign = month.groupBy(F.col("campaign_id").alias("CAMPAIGN_ID")).agg(money_total(revenue()).alias("REVENUE"))
-    total = month.agg(money_total(revenue())).first()[0]
-    kth = per_campaign.orderBy(F.col("REVENUE").desc()).limit(k).agg(F.min("REVENUE")).first()[0]
-    if kth is None:
-        return spark.createDataFrame([], schema)
-    top = per_campaign.where(F.col("REVENUE") >= F.lit(kth))
-    # The frame is cut to the top k plus ties, so one ordered window over it is small.
-    rank = F.rank().over(Window.orderBy(F.col("REVENUE").desc()))
+        return spark.createDataFrame([], "CAMPAIGN_ID bigint, REVENUE double, SHARE double, RANK int")
+    month = days.where(F.col("CREATED_DAY") >= F.lit(anchor.replace(day=1)))
+    per_campaign = month.groupBy("CAMPAIGN_ID").agg(money_total(F.col("REVENUE")).alias("REVENUE"))
+    total = month.agg(money_total(F.col("REVENUE"))).first()[0]
+    best = [r.REVENUE for r in per_campaign.select("REVENUE").orderBy(F.col("REVENUE").desc()).limit(k).collect()]
+    # Tied campaigns take their rank from the k best values, however many they are.
+    ranks = spark.createDataFrame([(v, best.index(v) + 1) for v in sorted(set(best))], "REVENUE double, RANK int")
     share = F.when(F.lit(total) != 0, F.col("REVENUE") / F.lit(total))
-    return top.select("CAMPAIGN_ID", "REVENUE", share.cast("double").alias("SHARE"), rank.cast("int").alias("RANK"))
+    return per_campaign.join(F.broadcast(ranks), "REVENUE").select("CAMPAIGN_ID", "REVENUE", share.cast("double").alias("SHARE"), "RANK")
 

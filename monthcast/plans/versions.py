@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from monthcast.functions.measures import money_total, revenue
 from monthcast.operators.extract import quarantine_bad_days, select_facts
-from monthcast.operators.versions import current_versions, reload_duplicates, restatements
+from monthcast.operators.versions import current_versions, keep_current_versions, reload_duplicates, restatements
 from monthcast.plans.common import scratch_dir
 from monthcast.sources.tables import FACT_SCHEMA, read_facts
 
@@ -51,7 +51,7 @@ def dedup_impact_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
 
     raw = per_day(facts, "RAW")
-    cur = per_day(current_versions(facts), "CURRENT")
+    cur = per_day(keep_current_versions(facts), "CURRENT")
     out = raw.join(cur, "DAY", "left")
     cur_rows = F.coalesce(F.col("CURRENT_ROWS"), F.lit(0)).cast("long")
     cur_rev = F.coalesce(F.col("CURRENT_REVENUE"), F.lit(0.0))

@@ -6,10 +6,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from monthcast.operators.extract import extract_panel, quarantine_bad_days
 from monthcast.operators.holidays import calendar_runway, load_holiday_calendar
-from monthcast.operators.versions import current_versions, reload_duplicates, restatements
+from monthcast.operators.versions import current_versions, keep_current_versions, reload_duplicates, restatements
+from monthcast.plans.daily import top_campaigns_month_to_date
 from monthcast.sources.tables import FACT_SCHEMA
 
 AS_OF = dt.date(2026, 3, 10)
@@ -78,12 +80,22 @@ def test_versions_and_copies(spark):
     facts = spark.createDataFrame(rows, FACT_SCHEMA)
     current = {r.fact_id: r for r in current_versions(facts).collect()}
     assert current[1].cpc_revenue == 5.0 and current[2].created_day == "bad"
+    assert {r.fact_id: r for r in keep_current_versions(facts).collect()} == current
     rest = restatements(facts).collect()
     assert [(r.fact_id, r.VERSIONS, r.FIRST_REVENUE, r.LAST_REVENUE) for r in rest] == [(1, 2, 1.0, 5.0)]
     dup = {r.LOAD_DAY: (r.ROWS, r.DISTINCT_ROWS, r.COPIES) for r in reload_duplicates(facts).collect()}
     assert dup == {dt.date(2026, 3, 10): (3, 2, 1), dt.date(2026, 3, 11): (1, 1, 0)}
 
 
+def test_top_campaigns_keep_every_tie(spark, tmp_path):
+    rows = [fact(i, "2026-03-09", "Insurance, Home", "Email", cpc_revenue=float(i < 2)) for i in range(3000)]
+    facts = spark.createDataFrame(rows, FACT_SCHEMA).withColumn("campaign_id", F.col("fact_id"))
+    facts.write.parquet(str(tmp_path / "exec_report.parquet"))
+    top = top_campaigns_month_to_date(spark, str(tmp_path), AS_OF, k=5).collect()
+    assert len(top) == 3000
+    assert {(r.REVENUE, r.SHARE, r.RANK) for r in top} == {(1.0, 0.5, 1), (0.0, 0.0, 3)}
+
+
 def test_calendar_quarantine_and_runway(spark):
     # Made-up calendar rows: padded and unpadded dates, spaces, a conflict, bad date and factors.
     raw = spark.createDataFrame(
@@ -112,8 +124,6 @@ def test_calendar_quarantine_and_runway(spark):
 
 
 def test_label_helpers_and_composites(spark):
-    from pyspark.sql import functions as F
-
     from monthcast.functions.labels import canonicalize_labels, label_missing
     from monthcast.operators.extract import composite_measures
     from monthcast.operators.holidays import holiday_factors
@@ -131,8 +141,6 @@ def test_label_helpers_and_composites(spark):
 
 
 def test_text_dates_round_trip(spark):
-    from pyspark.sql import functions as F
-
     from monthcast.operators.forecast import month_end_forecast, text_dates
     from monthcast.operators.holidays import empty_factors
 
