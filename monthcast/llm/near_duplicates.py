@@ -6,10 +6,12 @@ places, so that a shingle's values for all coordinates lie side by side in memor
 agree in a band of coordinates share a bucket.
 
 Buckets only propose links; each link is confirmed on the full shingle sets. Equal sets are one
-candidate. A bucket does not pair up its members: they are compared with one of them, buckets that are
-then connected throughout drop out, and further rounds choose another member each, until one finds no
-further link. With ``BANDS`` and ``ROWS`` as set, a pair at the threshold of 0.8 misses every bucket
-with a probability of about two in a million.
+candidate. A bucket does not pair up its members: in each of two rounds they are compared with one of
+them, and buckets that the first round connects throughout drop out. All documents in the other buckets
+go through an exact search: each lists its rarest shingles, as many as it must share one of with any
+similar document, and documents of different components that list the same shingle are compared. So
+every link between documents that share a bucket counts. With ``BANDS`` and ``ROWS`` as set, a pair at
+the threshold of 0.8 misses every bucket with a probability of about two in a million.
 
 A document with fewer words than a shingle has its whole word sequence as its only shingle. Texts
 without words, and nulls, have no shingle and no links. Rows that repeat a ``doc_id`` get the same
@@ -114,7 +116,7 @@ def are_similar(k: int, percent: int):
     return compare
 
 
-def _propose(members: DataFrame, tested: DataFrame | None, turn: int, percent: int) -> DataFrame:
+def _propose(members: DataFrame, turn: int, percent: int) -> DataFrame:
     """Pairs to test. At first, the leader of a bucket is the member with the most company in all its
     buckets, and a document meets the one leader that it shares most buckets with. Later, every
     bucket draws its own leader, and the documents not connected to it yet meet all of theirs."""
@@ -128,8 +130,6 @@ def _propose(members: DataFrame, tested: DataFrame | None, turn: int, percent: i
         .groupBy("id", F.col("leader.id").alias("other"))
         .count()
     )
-    if tested is not None:
-        pairs = pairs.join(tested, ["id", "other"], "left_anti")
     if turn:
         return pairs.select("id", "other")
     return pairs.groupBy("id").agg(F.max(F.struct("count", "other"))["other"].alias("other"))
@@ -146,6 +146,75 @@ def _undecided(now: DataFrame) -> DataFrame:
     return now.join(mixed.select("bucket"), "bucket", "left_semi").select(*now.columns)
 
 
+def _slot_counts(texts: DataFrame, k: int) -> np.ndarray:
+    """In how many texts the shingles of each slot occur; a shingle's slot is its remainder by ``RANGE``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(RANGE, np.int64)
+        for batch in batches:
+            for block in text_blocks(batch):
+                for text in utf8(block.column("text")):
+                    np.add.at(counts, (shingle_hashes(words_of(text), k) % np.uint64(RANGE)).astype(np.int64), 1)
+        slots = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], names=["slot", "n"])
+
+    found = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(RANGE, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _rare_shingles(texts: DataFrame, k: int, percent: int) -> DataFrame:
+    """``shingle``, ``id``, ``root``, ``n`` and ``rest`` of every text (``id``, ``root``, ``text``): its
+    rarest shingles, its number of shingles, and how many of them are no rarer than this one.
+
+    All texts sort their shingles alike, so two texts have no more shingles in common than the smaller
+    ``rest`` at the first one they share. That one is in both lists if the texts are similar."""
+    counts = _slot_counts(texts, k)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch):
+                listed, rests, sizes = [], [], []
+                for text in utf8(block.column("text")):
+                    shingles = shingle_hashes(words_of(text), k)
+                    n = len(shingles)
+                    often = counts[(shingles % np.uint64(RANGE)).astype(np.int64)]
+                    order = np.lexsort((shingles, often))[: n * (100 - percent) // 100 + 1]
+                    shared = often[order] > 1
+                    listed.append(shingles[order][shared].view(np.int64))
+                    rests.append((n - np.arange(len(order)))[shared])
+                    sizes.append(n)
+                lengths = np.fromiter(map(len, listed), np.int64, len(listed))
+                owner = np.repeat(np.arange(len(listed)), lengths)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.concatenate(listed)), block.column("id").take(pa.array(owner)), block.column("root").take(pa.array(owner)),
+                        pa.array(np.array(sizes, np.int64)[owner]), pa.array(np.concatenate(rests)),
+                    ],
+                    names=["shingle", "id", "root", "n", "rest"],
+                )
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    return texts.select("id", "root", "text").mapInArrow(pick, f"shingle long, id {id_type}, root {id_type}, n long, rest long")
+
+
+def _all_candidates(listed: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different components that can be similar by the shingles they list. Members of a
+    shingle's largest component need not meet each other, so only the others look for partners."""
+    sizes = listed.groupBy("shingle", "root").count()
+    largest = sizes.groupBy("shingle").agg(F.max(F.struct("count", "root"))["root"].alias("top"), F.count(F.lit(1)).alias("roots"))
+    held = listed.join(largest.where("roots > 1").drop("roots"), "shingle")
+    others = held.where("root != top").select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "root", "n", "rest")))
+    return (
+        held.join(others, "shingle")
+        .where("root != other_root and (root = top or id < other_id)")
+        .where((100 + percent) * F.least("rest", "other_rest") >= percent * (F.col("n") + F.col("other_n")))
+        .select("id", F.col("other_id").alias("other"))
+        .distinct()
+    )
+
+
 def link_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (smallest ``doc_id`` reachable over links) and
     ``kept`` (whether that is the document itself) of every document (``doc_id``, ``text``)."""
@@ -163,29 +232,31 @@ def link_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> Data
     scratch.drop("members")
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(members.select("id"), "id", "left_semi").dropDuplicates(["id"])
     texts = scratch.table(texts, "texts")
-    similar, roots, tested, turn, found, held = are_similar(k, percent), None, None, 0, True, "members0"
-    while found or turn < 2:
-        pairs = scratch.table(_propose(members, tested, turn, percent), f"pairs{turn}")
-        result = scratch.table(
-            pairs.join(texts, "id")
+    similar, roots = are_similar(k, percent), None
+
+    def link(pairs: DataFrame, name: str) -> bool:
+        """Tests the pairs and merges what the similar ones connect; whether there were any."""
+        nonlocal roots
+        result = (
+            scratch.table(pairs, f"pairs-{name}")
+            .join(texts, "id")
             .join(texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other")
-            .select("id", "other", similar("text", "other_text").alias("similar")),
-            f"tested{turn}",
+            .where(similar("text", "other_text"))
         )
-        tested = result.select("id", "other") if tested is None else tested.union(result.select("id", "other"))
-        new = result.where("similar").select(F.col("id").alias("a"), F.col("other").alias("b"))
-        found = new.limit(1).count() > 0
-        turn += 1
-        if found:
-            roots = merge_components(roots, new, scratch, f"roots{turn}")
-            # The first round connects nearly all that belongs together. Later ones settle few buckets,
-            # which cost less to carry along than to look for.
-            members = _with_roots(members, roots)
-            members = scratch.table(_undecided(members) if turn == 1 else members, f"members{turn}")
-            scratch.drop(held)
-            held = f"members{turn}"
-            if not members.limit(1).count():
-                break
+        links = scratch.table(result.select(F.col("id").alias("a"), F.col("other").alias("b")), f"links-{name}")
+        if found := links.limit(1).count() > 0:
+            roots = merge_components(roots, links, scratch, f"roots-{name}")
+        return found
+
+    # The first round connects nearly all that belongs together.
+    if link(_propose(members, 0, percent), "0"):
+        members = scratch.table(_undecided(_with_roots(members, roots)), "members1")
+        scratch.drop("members0")
+    if link(_propose(members, 1, percent), "1"):
+        members = _with_roots(members, roots)
+    left = scratch.table(texts.join(members.select("id", "root").distinct(), "id"), "left")
+    if left.limit(1).count():
+        link(_all_candidates(scratch.table(_rare_shingles(left, k, percent), "listed"), percent), "2")
     if roots is not None:
         sets = sets.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     else:

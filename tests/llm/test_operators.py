@@ -144,6 +144,17 @@ def test_near_duplicates_match_brute_force(docs):
     assert kept.columns == docs.columns and not {1, 2} & {r[0] for r in kept.select("doc_id").collect()}
 
 
+def test_links_inside_a_crowded_bucket_are_found(spark):
+    # Made-up texts: all share a passage and so their buckets, but only a few pairs are similar enough.
+    passage, texts = [f"p{i}" for i in range(200)], {}
+    for i in range(400):
+        pair = [f"c{i // 2}a", f"c{i // 2}b"] if i < 20 else [f"d{i}a", f"d{i}b"]
+        texts[i] = " ".join(passage + pair + [f"o{i}-{j}" for j in range(24)])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = {r["doc_id"]: r["component_id"] for r in near_duplicates.link_near_duplicates(docs, k=1).collect()}
+    assert rows == {i: i - i % 2 if i < 20 else i for i in texts}
+
+
 def test_fingerprints_survive_edits(docs):
     rows = {r["doc_id"]: r["text_fingerprint"] for r in fingerprints.fingerprint_documents(docs, ("text",)).collect()}
     assert rows[0] == rows[1] and rows[3] == rows[4] and fingerprints.likeness_of(rows[0], rows[2]) > 0.5
