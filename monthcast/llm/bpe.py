@@ -1,9 +1,9 @@
-"""Byte-level BPE encoding and decoding as recursive SQL.
+"""Byte-level BPE encoding and decoding as repeated SQL steps.
 
 A text is split by the vocabulary's pattern, and each distinct piece is encoded once: every task
 holds its pieces in an embedded DuckDB as rows of token and position, joins neighbours with the
-merge table, contracts each piece's leftmost pair of lowest rank, and repeats until no pair merges.
-Decoding aggregates the tokens' bytes in order of position.
+merge table, contracts each piece's pairs of lowest rank, and repeats until no pair merges. Only the
+current step's tokens are kept, so memory follows the bytes of the pieces. Decoding aggregates the tokens' bytes in order of position.
 
 A null text is empty and has no tokens. Rows that repeat a text get the same ids; an empty table
 gives an empty result.
@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import functools
 import hashlib
+import tempfile
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -30,35 +31,50 @@ from monthcast.llm.tokens import split_words, tokenizer_file
 # How the vocabulary's authors split text before merging: endings, letters, numbers, marks, space.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
-# A spot is the number of a piece and a byte position in it. A gain is what merging two tokens
-# makes: the new token, then the position, then the two tokens' lengths; the lowest one goes first.
-ENCODE = """
-CREATE OR REPLACE TEMP TABLE tokens AS
-WITH RECURSIVE steps(step, piece, spot, until, id) AS (
-    SELECT 0, piece, (piece << 24) | pos, ((piece << 24) | pos) + 1, id FROM bytes
-    UNION ALL
-    SELECT s.step + 1, s.piece, s.spot,
-           CASE WHEN s.spot = b.spot THEN b.gone + b.gone_length ELSE s.until END,
-           CASE WHEN s.spot = b.spot THEN b.id ELSE s.id END
-    FROM steps s
-    JOIN (
-        SELECT piece, (piece << 24) | ((gain >> 16) & 16777215) AS spot,
-               ((piece << 24) | ((gain >> 16) & 16777215)) + ((gain >> 8) & 255) AS gone,
-               gain & 255 AS gone_length, gain >> 40 AS id
-        FROM (
-            SELECT a.piece, min(m.gain | ((a.spot & 16777215) << 16)) AS gain
-            FROM steps a JOIN steps b ON b.spot = a.until JOIN merges m ON m.pair = ((a.id << 20) | b.id)
-            GROUP BY a.piece
-        )
-    ) b ON s.piece = b.piece
-    WHERE s.spot <> b.gone
+# A part is a stretch of a piece that no token reaches across. A spot numbers the bytes of all parts,
+# with a gap after each part. The pairs to contract are those of the part's lowest rank: every second one
+# where they overlap.
+CHOOSE = """
+CREATE OR REPLACE TEMP TABLE chosen AS
+WITH pairs AS (
+    SELECT a.part, a.spot, a.until AS gone, b.until, m.id
+    FROM tokens a JOIN tokens b ON b.spot = a.until JOIN merges m ON m.pair = ((a.id << 20) | b.id)
+), lowest AS (
+    SELECT p.*, row_number() OVER w AS nr, lag(p.gone) OVER w IS DISTINCT FROM p.spot AS apart
+    FROM pairs p JOIN (SELECT part, min(id) AS id FROM pairs GROUP BY part) USING (part, id)
+    WINDOW w AS (ORDER BY p.spot)
+), counted AS (
+    SELECT *, nr - max(CASE WHEN apart THEN nr END) OVER (ORDER BY spot) AS place FROM lowest
+)
+SELECT part, spot, gone, until, id FROM counted WHERE place % 2 = 0
+"""
+
+# A new token that makes a pair of lower rank with a neighbour merges further before its equals on the right are made.
+WAIT = """
+DELETE FROM chosen WHERE spot IN (
+    WITH several AS (SELECT * FROM chosen SEMI JOIN (SELECT part FROM chosen GROUP BY part HAVING count(*) > 1) USING (part)),
+    beside AS (
+        SELECT c.part, c.spot, c.id, (c.id << 20) | t.id AS pair FROM several c JOIN tokens t ON t.spot = c.until
+        UNION ALL SELECT c.part, c.spot, c.id, (t.id << 20) | c.id FROM several c JOIN tokens t ON t.until = c.spot
+        UNION ALL SELECT part, spot, id, (id << 20) | id FROM several
+    ), first AS (SELECT b.part, min(b.spot) AS spot FROM beside b JOIN merges m ON m.pair = b.pair AND m.id < b.id GROUP BY b.part)
+    SELECT c.spot FROM several c JOIN first f ON f.part = c.part AND c.spot > f.spot
 )
-SELECT piece, spot, id FROM steps SEMI JOIN (SELECT piece, max(step) AS step FROM steps GROUP BY piece) USING (piece, step)
+"""
+
+FINISH = "INSERT INTO finished SELECT spot, id FROM tokens ANTI JOIN chosen USING (part)"
+
+CONTRACT = """
+CREATE OR REPLACE TEMP TABLE tokens AS
+SELECT t.part, t.spot, coalesce(c.until, t.until) AS until, coalesce(c.id, t.id) AS id
+FROM (SELECT * FROM tokens SEMI JOIN chosen USING (part)) t
+LEFT JOIN (SELECT spot, until, id FROM chosen UNION ALL SELECT gone, -1, -1 FROM chosen) c ON c.spot = t.spot
+WHERE c.until IS NULL OR c.until >= 0
 """
 
 DECODE = """
 SELECT piece, string_agg(id::VARCHAR, ' ' ORDER BY spot) AS ids, string_agg(v.hex, '' ORDER BY spot) AS hex
-FROM tokens t JOIN vocabulary v USING (id)
+FROM (SELECT piece, f.spot, id FROM finished f ASOF JOIN pieces p ON f.spot >= p.spot) JOIN vocabulary v USING (id)
 GROUP BY piece
 """
 
@@ -71,29 +87,40 @@ class SqlEncoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.bytes_to_id = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
-        self.db.execute("SET temp_directory = ''")
+        self.spill = tempfile.TemporaryDirectory(prefix="bpe-")
+        self.db.execute(f"SET temp_directory = '{self.spill.name}'")
         merges = [
-            ((ranks[token[:i]] << 20) | ranks[token[i:]], (rank << 40) | (i << 8) | (len(token) - i))
+            (ranks[token[:i]], ranks[token[i:]], rank)
             for token, rank in ranks.items()
             for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks
         ]
-        self._load("merges", pair=[m[0] for m in merges], gain=[m[1] for m in merges])
+        self._load("merges", pair=[(a << 20) | b for a, b, _ in merges], id=[rank for *_, rank in merges])
+        self.inside = np.zeros(65536, bool)
+        self.inside[[(a << 8) | b for token in ranks for a, b in zip(token, token[1:])]] = True
         self._load("vocabulary", id=list(ranks.values()), hex=[t.hex() for t in ranks])
         self.remember, self.recent, self.older = remember, {}, {}
 
     def _load(self, table: str, **columns) -> None:
         self.db.register("given", pa.table(columns))
-        self.db.execute(f"CREATE OR REPLACE TABLE {table} AS SELECT * FROM given")
+        self.db.execute(f"CREATE OR REPLACE TEMP TABLE {table} AS SELECT * FROM given")
         self.db.unregister("given")
 
     def _encode(self, pieces: list[str]) -> Iterator[tuple[str, str]]:
         raw = [p.encode() for p in pieces]
         lengths = np.fromiter(map(len, raw), np.int64, len(raw))
-        owner = np.repeat(np.arange(len(raw)), lengths)
-        place = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        self._load("bytes", piece=owner, pos=place, id=self.bytes_to_id[np.frombuffer(b"".join(raw), np.uint8)])
-        self.db.execute(ENCODE)
+        flat, starts = np.frombuffer(b"".join(raw), np.uint8), np.cumsum(lengths) - lengths
+        cut = np.ones(len(flat), bool)
+        cut[1:] = ~self.inside[(flat[:-1].astype(np.int64) << 8) | flat[1:]]
+        cut[starts] = True
+        part = np.cumsum(cut)
+        spot = np.arange(len(flat)) + part
+        self._load("pieces", piece=np.arange(len(raw)), spot=spot[starts])
+        self._load("tokens", part=part, spot=spot, until=spot + 1, id=self.bytes_to_id[flat])
+        self.db.execute("CREATE OR REPLACE TEMP TABLE finished (spot BIGINT, id BIGINT)")
+        while self.db.execute("SELECT 1 FROM tokens LIMIT 1").fetchall():
+            for step in (CHOOSE, WAIT, FINISH, CONTRACT):
+                self.db.execute(step)
         found = self.db.sql(DECODE).to_arrow_table()
         for piece, ids, hexed in zip(*(found.column(c).to_pylist() for c in ("piece", "ids", "hex"))):
             yield pieces[piece], f"{ids}|{hexed}"

@@ -82,6 +82,18 @@ def test_sql_bpe_matches_tiktoken_and_decodes(docs):
         assert row["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_sql_bpe_of_very_long_pieces():
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    with open(path, "rb") as f:
+        ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, f)}
+    encoding = tiktoken.Encoding("check", pat_str=bpe.SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})
+    letters = "".join(np.random.default_rng(1).choice(list("abcdefghijklmnopqrstuvwxyz"), 100_000))
+    pieces = ["a" * 100_000, "-" * 99_999, " " * 100_001, "ing" * 5000, letters, "é" * 3001, "the"]
+    for piece, found in bpe.SqlEncoder(path).encode_pieces(pieces).items():
+        ids, decoded = found.split("|")
+        assert list(map(int, ids.split())) == encoding.encode_ordinary(piece) and bytes.fromhex(decoded) == piece.encode()
+
+
 def library_ids(name: str) -> dict[int, np.ndarray]:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     tokenizer.encode_special_tokens = True
