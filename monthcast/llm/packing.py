@@ -37,9 +37,11 @@ def best_mixes(sizes: np.ndarray, demand: np.ndarray, capacity: int, rounds: int
     """Mixes of ``sizes`` (how many of each fit together) and how often to use each, so that the
     demand is met with the fewest sequences; a linear programme solved by column generation."""
     n = len(sizes)
-    basis = np.diag(capacity // sizes).astype(float)
+    mixes = np.diag(capacity // sizes)
+    # The inverse of the mixes in use follows each exchange by one pivot. Sums of products instead of
+    # matrix products: those start threads of their own, which a process with a Spark session may not end.
+    inverse = np.diag(1.0 / (capacity // sizes))
     for _ in range(rounds):
-        inverse = np.linalg.inv(basis)
         price = inverse.sum(axis=0)
         # The most valuable mix at these prices: best[c] is the value within c tokens.
         best, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
@@ -51,7 +53,7 @@ def best_mixes(sizes: np.ndarray, demand: np.ndarray, capacity: int, rounds: int
             if values[top] > best[c] + 1e-12:
                 best[c], last[c] = values[top], fits[top]
         # No plan needs fewer than this many sequences over the best value, so stop when that is near.
-        needed = float(price @ demand)
+        needed = float((price * demand).sum())
         if needed - needed / best[capacity] < max(0.5, 0.0005 * needed):
             break
         mix, c = np.zeros(n), capacity
@@ -61,12 +63,16 @@ def best_mixes(sizes: np.ndarray, demand: np.ndarray, capacity: int, rounds: int
             else:
                 mix[last[c]] += 1
                 c -= int(sizes[last[c]])
-        uses, change = inverse @ demand, inverse @ mix
+        uses, change = (inverse * demand).sum(axis=1), (inverse * mix).sum(axis=1)
         ratios = np.full(n, np.inf)
         np.divide(uses, change, out=ratios, where=change > 1e-9)
-        basis[:, ratios.argmin()] = mix
-    uses = np.linalg.solve(basis, demand.astype(float))
-    return [(basis[:, i].astype(int), float(uses[i])) for i in range(n)]
+        out = ratios.argmin()
+        mixes[:, out] = mix
+        pivot = inverse[out] / change[out]
+        inverse -= change[:, None] * pivot
+        inverse[out] = pivot
+    uses = (inverse * demand).sum(axis=1)
+    return [(mixes[:, i], float(uses[i])) for i in range(n)]
 
 
 @dataclass
