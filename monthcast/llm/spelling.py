@@ -99,7 +99,7 @@ def near_words(words: DataFrame, scratch: Scratch) -> DataFrame:
         _letters("path", F.col("depth"), 1).alias("letter"),
     )
     where = scratch.path("trie")
-    nodes = steps.groupBy("depth", "node", "second").agg(F.collect_set("letter").alias("letters"))
+    nodes = steps.distinct()
     nodes.write.partitionBy("depth").parquet(where)
     trie = words.sparkSession.read.schema(nodes.schema).parquet(where)
 
@@ -124,12 +124,10 @@ def near_words(words: DataFrame, scratch: Scratch) -> DataFrame:
                 _letters("path", at, 1).alias("next"), F.lit(None).cast("string").alias("above"), "node",
             )
             states = states.union(edited)
-        below = trie.where(F.col("depth") == level).select("node", "second", "letters")
+        below = trie.where(F.col("depth") == level).drop("depth")
         # A replacement is looked for in one direction only: by a letter further on in the alphabet.
-        fits = F.filter("letters", lambda x: F.coalesce(x == F.col("next"), x > F.col("above")))
-        reached = states.join(below, ["node", "second"]).select(
-            "path", "position", F.col("node").alias("from"), "second", F.explode(fits).alias("letter")
-        ).select("path", "position", F.concat("from", "letter", "second").alias("node"))
+        fits = F.coalesce(F.col("letter") == F.col("next"), F.col("letter") > F.col("above"))
+        reached = states.join(below, ["node", "second"]).where(fits).select("path", "position", F.concat("node", "letter", "second").alias("node"))
         waiting[level + 2] = scratch.table(reached, f"level-{level}")
         found.append(waiting[level + 2].where(F.col("node").endswith(END)).select(_word_of(F.col("path")).alias("a"), _word_of(F.col("node")).alias("b")))
     if words.where(F.length("word") > MAX_LETTERS).limit(1).count():
