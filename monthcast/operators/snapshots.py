@@ -1,23 +1,21 @@
 """Snapshot sinks: stamp a forecast, replace one upload day, publish to a warehouse over JDBC.
 
-The snapshot table is partitioned by ``FORECAST_UPLOAD_TRUNC_DATE``. Replacing an upload day
-overwrites exactly that partition's folder through Spark's writer, so every other upload stays
-untouched, an empty forecast still clears the day, and a rerun with the same arguments leaves
-the same table. On plain files the overwrite is not a transaction: readers during the write may
-see the day missing.
+The snapshot table is partitioned by ``FORECAST_UPLOAD_TRUNC_DATE`` and changes by commits (see
+``operators.tables``): replacing an upload day keeps all others, a stop at any point leaves the old or the
+new upload readable, an empty forecast clears the day, and a rerun with the same arguments leaves the same
+rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from monthcast.functions.dates import as_timestamp
-from monthcast.operators.tables import stage
+from monthcast.operators.tables import CommittedTable
 from monthcast.sources.tables import SNAPSHOT_SCHEMA
 
 UPLOAD_DAY = "FORECAST_UPLOAD_TRUNC_DATE"
@@ -36,35 +34,32 @@ def stamp_snapshot(df: DataFrame, run_ts, upload_day: dt.date | None = None) ->
     return df.select(F.lit(day).alias(UPLOAD_DAY), F.lit(ts).alias(STAMP), *df.columns)
 
 
-def partition_path(table_path: str, upload_day: dt.date) -> str:
-    return os.path.join(table_path, f"{UPLOAD_DAY}={upload_day.isoformat()}")
+def snapshot_table(spark: SparkSession, table_path: str) -> CommittedTable:
+    return CommittedTable(spark, table_path, UPLOAD_DAY)
 
 
 def replace_snapshot(stamped: DataFrame, table_path: str, upload_day: dt.date) -> None:
-    """Replaces the rows of ``upload_day`` in the snapshot table and keeps all other uploads.
-
-    The new upload is computed and stored completely first, so a forecast that fails leaves the old
-    upload as it is; only the copy into the table replaces it."""
-    rows = stage(stamped.where(F.col(UPLOAD_DAY) == F.lit(upload_day)).drop(UPLOAD_DAY), os.path.join(table_path, "_staging"))
-    rows.write.mode("overwrite").parquet(partition_path(table_path, upload_day))
+    """Replaces the rows of ``upload_day`` in the snapshot table and keeps all other uploads."""
+    rows = stamped.where(F.col(UPLOAD_DAY) == F.lit(upload_day))
+    snapshot_table(stamped.sparkSession, table_path).replace(rows, emptied=[upload_day])
 
 
 def create_snapshot_table(rows: DataFrame, table_path: str) -> None:
     """Creates a snapshot table from existing rows, partitioned by upload day."""
-    rows.repartition(UPLOAD_DAY).write.mode("errorifexists").partitionBy(UPLOAD_DAY).parquet(table_path)
+    table = snapshot_table(rows.sparkSession, table_path)
+    if table.exists():
+        raise FileExistsError(f"there is a table at {table_path}")
+    table.replace(rows.repartition(UPLOAD_DAY))
 
 
 def read_snapshot_table(spark: SparkSession, table_path: str, schema: StructType = SNAPSHOT_SCHEMA) -> DataFrame:
-    """The snapshot table (upload day first) read with its declared schema, so an empty table
-    or an emptied upload day reads as no rows."""
-    return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
+    """The current rows of the snapshot table in the columns of ``schema``."""
+    return snapshot_table(spark, table_path).read().select(*schema.fieldNames())
 
 
-def read_upload_day(spark: SparkSession, table_path: str, upload_day: dt.date, schema: StructType) -> DataFrame:
+def read_upload_day(spark: SparkSession, table_path: str, upload_day: dt.date) -> DataFrame:
     """The rows of one upload day as written by ``replace_snapshot``."""
-    data = StructType([f for f in schema.fields if f.name != UPLOAD_DAY])
-    rows = spark.read.schema(data).parquet(partition_path(table_path, upload_day))
-    return rows.select(F.lit(upload_day).alias(UPLOAD_DAY), *data.fieldNames())
+    return snapshot_table(spark, table_path).read().where(F.col(UPLOAD_DAY) == F.lit(upload_day))
 
 
 def uploaded_days(snapshots: DataFrame, first: dt.date, last: dt.date) -> set[dt.date]:

@@ -15,18 +15,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from monthcast.functions.dates import as_timestamp
 from monthcast.functions.measures import MONEY, PANEL_MEASURES
 from monthcast.operators.extract import PANEL_DIMENSIONS
-from monthcast.operators.tables import overwrite_partitions, stage, table_exists
+from monthcast.operators.tables import CommittedTable
 from monthcast.plans.history import PANEL_COLUMNS, history_panel
 from monthcast.sources.tables import read_facts
 
 KEYS = ["CREATED_DAY", *PANEL_DIMENSIONS]
 # Watermarks are stored as microseconds since the epoch, so they compare exactly in any time zone.
-WATERMARK_SCHEMA = StructType([StructField("WATERMARK", LongType())])
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -49,30 +47,31 @@ def _loaded_upto(micros: int):
     return F.col("loaded_at") <= F.lit(_instant(micros))
 
 
-def _paths(store: str) -> tuple[str, str, str]:
-    return os.path.join(store, "panel"), os.path.join(store, "watermark"), os.path.join(store, "staging")
+def _panel(spark: SparkSession, store: str) -> CommittedTable:
+    return CommittedTable(spark, os.path.join(store, "panel"), "CREATED_DAY")
+
+
+def _watermarks(spark: SparkSession, store: str) -> CommittedTable:
+    return CommittedTable(spark, os.path.join(store, "watermark"), "STORE")
 
 
 def stored_watermark(spark: SparkSession, store: str) -> int | None:
-    _, wm, _ = _paths(store)
-    if not table_exists(spark, wm):
-        return None
-    row = spark.read.schema(WATERMARK_SCHEMA).parquet(wm).agg(F.max("WATERMARK")).first()
-    return row[0]
+    table = _watermarks(spark, store)
+    return table.read().agg(F.max("WATERMARK")).first()[0] if table.exists() else None
 
 
 def _write_watermark(spark: SparkSession, store: str, watermark: int) -> None:
-    _, wm, _ = _paths(store)
-    spark.createDataFrame([(watermark,)], WATERMARK_SCHEMA).coalesce(1).write.mode("overwrite").parquet(wm)
+    _watermarks(spark, store).replace(spark.createDataFrame([(watermark, "panel")], "WATERMARK long, STORE string").coalesce(1))
 
 
 def init_panel_store(facts: DataFrame, store: str, watermark) -> None:
     """Creates the store from every fact row loaded at or before ``watermark``."""
     spark = facts.sparkSession
     wm = to_micros(watermark)
-    panel_path, _, _ = _paths(store)
+    if _panel(spark, store).exists():
+        raise FileExistsError(f"there is a panel store at {store}")
     rows = history_panel(facts.where(_loaded_upto(wm))).withColumn("APPLIED_UPTO", F.lit(wm))
-    rows.repartition("CREATED_DAY").write.mode("errorifexists").partitionBy("CREATED_DAY").parquet(panel_path)
+    _panel(spark, store).replace(rows.repartition("CREATED_DAY"))
     _write_watermark(spark, store, wm)
 
 
@@ -87,29 +86,26 @@ def upsert_panel(facts: DataFrame, store: str, watermark) -> int:
         raise ValueError(f"no panel store at {store}; create it with init_panel_store")
     if new_wm <= old_wm:
         return old_wm
-    panel_path, _, staging = _paths(store)
+    panel = _panel(spark, store)
     loaded = facts.where(_loaded_after(old_wm) & _loaded_upto(new_wm))
-    ahead = spark.read.parquet(panel_path).where(F.col("APPLIED_UPTO") > F.lit(old_wm)).select("CREATED_DAY", "APPLIED_UPTO")
+    ahead = panel.read().where(F.col("APPLIED_UPTO") > F.lit(old_wm)).select("CREATED_DAY", "APPLIED_UPTO")
     applied: dict[int, list[str]] = {}
     for day, upto in ahead.distinct().collect():  # days of interrupted steps only
         applied.setdefault(upto, []).append(day.isoformat())
     for upto, done in applied.items():
         loaded = loaded.where(~F.coalesce(F.col("created_day").isin(*done), F.lit(False)) | _loaded_after(upto))
-    batch = stage(history_panel(loaded), staging)
-    days = [r[0] for r in batch.select("CREATED_DAY").distinct().collect()]
-    if days:
-        old = spark.read.parquet(panel_path).where(F.col("CREATED_DAY").isin(*days)).select(PANEL_COLUMNS)
-        merged = old.unionByName(batch.select(PANEL_COLUMNS)).groupBy(*KEYS).agg(
-            *[F.sum(F.col(m).cast(MONEY)).cast("double").alias(m) for m in PANEL_MEASURES]
-        ).withColumn("APPLIED_UPTO", F.lit(new_wm))
-        overwrite_partitions(stage(merged, staging), panel_path, "CREATED_DAY")
+
+    def added(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        rows = stored.unionByName(batch).groupBy(*KEYS)
+        return rows.agg(*[F.sum(F.col(m).cast(MONEY)).cast("double").alias(m) for m in PANEL_MEASURES], F.lit(new_wm).alias("APPLIED_UPTO"))
+
+    panel.merge(history_panel(loaded).withColumn("APPLIED_UPTO", F.lit(new_wm)), added)
     _write_watermark(spark, store, new_wm)
     return new_wm
 
 
 def read_panel_store(spark: SparkSession, store: str) -> DataFrame:
-    panel_path, _, _ = _paths(store)
-    return spark.read.parquet(panel_path).select(PANEL_COLUMNS)
+    return _panel(spark, store).read().select(PANEL_COLUMNS)
 
 
 def incremental_panel_upsert(spark: SparkSession, tables_dir: str, store: str, watermark=None) -> DataFrame:

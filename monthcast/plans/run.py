@@ -111,7 +111,7 @@ def run_gated_forecast(
     if not wants_publish:
         return RunResult(as_of, anchor, stored, False, stamped)
     replace_snapshot(stamped, snapshot_path, upload_day)
-    snapshot = read_upload_day(spark, snapshot_path, upload_day, stamped.schema)
+    snapshot = read_upload_day(spark, snapshot_path, upload_day)
     return RunResult(as_of, anchor, stored, True, snapshot)
 
 

@@ -23,7 +23,8 @@ from monthcast.functions.measures import PANEL_MEASURES, composite, money_total
 from monthcast.operators.extract import PANEL_DIMENSIONS, anchor_day, daily_rollup, select_facts
 from monthcast.operators.forecast import forecast_schema, month_end_forecast
 from monthcast.operators.quality import completeness_history
-from monthcast.operators.tables import stage, table_exists, upsert_by_key
+from monthcast.operators.tables import CommittedTable
+from monthcast.operators.versions import current_versions
 from monthcast.sources.tables import FACT_SCHEMA
 
 PANEL_KEYS = ["CREATED_DAY", *PANEL_DIMENSIONS]
@@ -39,10 +40,10 @@ def fact_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1)
     )
 
 
-def _drain(df: DataFrame, handler, checkpoint: str, name: str) -> None:
+def _drain(df: DataFrame, handler, checkpoint: str, name: str, mode: str = "update") -> None:
     query = (
         df.writeStream.queryName(name)
-        .outputMode("update")
+        .outputMode(mode)
         .foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -55,38 +56,33 @@ def _drain(df: DataFrame, handler, checkpoint: str, name: str) -> None:
 
 def run_daily_rollup(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Keeps the all-vertical daily panel current in ``out_dir/panel`` (partitioned by day)."""
-    panel_path, staging = os.path.join(out_dir, "panel"), os.path.join(out_dir, "staging")
+    panel = CommittedTable(stream.sparkSession, os.path.join(out_dir, "panel"), "CREATED_DAY")
     rollup = daily_rollup(select_facts(stream, None, segment=None))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, panel_path, PANEL_KEYS, "CREATED_DAY", staging)
+        panel.upsert(batch, PANEL_KEYS)
 
     _drain(rollup, handle, checkpoint, "daily_rollup")
-    spark = stream.sparkSession
-    return spark.read.parquet(panel_path).select(*PANEL_KEYS, *PANEL_MEASURES)
+    return panel.read().select(*PANEL_KEYS, *PANEL_MEASURES)
 
 
-def run_fact_dedup(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
-    """Keeps the current version of every fact line. The state holds one row per ``fact_id``;
-    each batch appends the rows it changed to a change log (one folder per batch, rewritten if
-    the batch is replayed), and the current table is the newest logged row per ``fact_id``."""
-    log_path = os.path.join(out_dir, "changes")
-    cols = [f.name for f in FACT_SCHEMA.fields]
-    latest = stream.groupBy("fact_id").agg(F.max_by(F.struct(*cols), F.col("loaded_at")).alias("row"))
+def run_fact_dedup(stream: DataFrame, out_dir: str, checkpoint: str, buckets: int = 64) -> DataFrame:
+    """Keeps the current version of every fact line in ``out_dir/current``, one row per ``fact_id``.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select([F.col("row")[c].alias(c) for c in cols])
-        rows.write.mode("overwrite").parquet(os.path.join(log_path, f"BATCH={batch_id}"))
+    The table is dealt into ``buckets`` by ``fact_id``. A batch rewrites the buckets its rows fall into, each
+    time keeping the newest load of every fact line, so a batch that is replayed changes nothing and the
+    stream itself needs no state. Size the buckets to what one task can write (all rows / ``buckets``); the
+    number must stay the same for the life of the table."""
+    current = CommittedTable(stream.sparkSession, os.path.join(out_dir, "current"), "BUCKET")
 
-    _drain(latest, handle, checkpoint, "fact_dedup")
-    return current_from_log(stream.sparkSession, log_path)
+    def newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return current_versions(stored.unionByName(batch))
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        current.merge(batch.withColumn("BUCKET", F.pmod(F.hash("fact_id"), F.lit(buckets))), newest)
 
-def current_from_log(spark: SparkSession, log_path: str) -> DataFrame:
-    cols = [f.name for f in FACT_SCHEMA.fields]
-    log = spark.read.schema(FACT_SCHEMA).parquet(log_path)
-    newest = log.groupBy("fact_id").agg(F.max_by(F.struct(*cols), F.col("loaded_at")).alias("row"))
-    return newest.select([F.col("row")[c].alias(c) for c in cols])
+    _drain(stream, handle, checkpoint, "fact_dedup", "append")
+    return current.read().drop("BUCKET") if current.exists() else stream.sparkSession.createDataFrame([], FACT_SCHEMA)
 
 
 def run_completeness_monitor(stream: DataFrame, factors: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
@@ -94,12 +90,10 @@ def run_completeness_monitor(stream: DataFrame, factors: DataFrame, out_dir: str
     upserted each batch; then every day whose rows or baselines changed (a touched day and the
     same weekday one to four weeks later) is regraded from the stored totals and its grades are
     upserted. Both tables are partitioned by month."""
-    totals_path = os.path.join(out_dir, "daily_totals")
-    grades_path = os.path.join(out_dir, "grades")
-    staging = os.path.join(out_dir, "staging")
+    spark = stream.sparkSession
+    daily, grades = (CommittedTable(spark, os.path.join(out_dir, name), "MONTH") for name in ("daily_totals", "grades"))
     rows = select_facts(stream, None)
     totals = rows.groupBy("CREATED_DAY").agg(*[money_total(composite(m)).alias(m) for m in PANEL_MEASURES])
-    spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumn("MONTH", F.date_format("CREATED_DAY", "yyyy-MM")).persist()
@@ -107,20 +101,20 @@ def run_completeness_monitor(stream: DataFrame, factors: DataFrame, out_dir: str
             days = [r[0] for r in keyed.select("CREATED_DAY").distinct().collect()]
             if not days:
                 return
-            upsert_by_key(keyed, totals_path, ["CREATED_DAY"], "MONTH", staging)
+            daily.upsert(keyed, ["CREATED_DAY"])
         finally:
             keyed.unpersist()
         affected = sorted({d + dt.timedelta(days=7 * k) for d in days for k in range(5)})
         lo, hi = affected[0] - dt.timedelta(days=28), affected[-1]
-        stored = spark.read.parquet(totals_path).where(F.col("CREATED_DAY").between(F.lit(lo), F.lit(hi)))
-        grades = completeness_history(stored.select("CREATED_DAY", *PANEL_MEASURES), factors, PANEL_MEASURES)
-        grades = grades.where(F.col("DAY").isin(*affected)).withColumn("MONTH", F.date_format("DAY", "yyyy-MM"))
-        upsert_by_key(grades, grades_path, ["DAY", "MEASURE"], "MONTH", staging)
+        stored = daily.read().where(F.col("CREATED_DAY").between(F.lit(lo), F.lit(hi)))
+        graded = completeness_history(stored.select("CREATED_DAY", *PANEL_MEASURES), factors, PANEL_MEASURES)
+        graded = graded.where(F.col("DAY").isin(*affected)).withColumn("MONTH", F.date_format("DAY", "yyyy-MM"))
+        grades.upsert(graded, ["DAY", "MEASURE"])
 
     _drain(totals, handle, checkpoint, "completeness_monitor")
-    if not table_exists(spark, grades_path):
+    if not grades.exists():
         return spark.createDataFrame([], "DAY date, MEASURE string, STATUS string, SHORTFALL double")
-    return spark.read.parquet(grades_path).select("DAY", "MEASURE", "STATUS", "SHORTFALL")
+    return grades.read().select("DAY", "MEASURE", "STATUS", "SHORTFALL")
 
 
 def run_month_end_forecast(
@@ -130,29 +124,28 @@ def run_month_end_forecast(
     the forecast is recomputed from the extract window of ``as_of`` in the stored panel (small:
     days by series) and replaces the previous one. The window never filters the stream, so rows
     that arrive before or after their run day count in later runs on the same checkpoint."""
-    panel_path = os.path.join(out_dir, "panel")
-    forecast_path = os.path.join(out_dir, "forecast")
-    staging = os.path.join(out_dir, "staging")
-    rollup = daily_rollup(select_facts(stream))
     spark = stream.sparkSession
+    stored = CommittedTable(spark, os.path.join(out_dir, "panel"), "CREATED_DAY")
+    published = CommittedTable(spark, os.path.join(out_dir, "forecast"), "RUN_DAY")
+    rollup = daily_rollup(select_facts(stream))
 
     def refresh() -> None:
         first, last = as_of - dt.timedelta(days=window_days), as_of - dt.timedelta(days=1)
-        panel = spark.read.parquet(panel_path).select(*PANEL_KEYS, *PANEL_MEASURES)
+        panel = stored.read().select(*PANEL_KEYS, *PANEL_MEASURES)
         panel = panel.where(F.col("CREATED_DAY").between(F.lit(first), F.lit(last)))
         if anchor_day(panel) is None:
             return
         forecast = month_end_forecast(panel, factors, anchor_day(panel), PANEL_DIMENSIONS, PANEL_MEASURES)
-        stage(forecast, staging).write.mode("overwrite").parquet(forecast_path)
+        published.replace(forecast.withColumn("RUN_DAY", F.lit(as_of)), emptied=[as_of])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if upsert_by_key(batch, panel_path, PANEL_KEYS, "CREATED_DAY", staging):
+        if stored.upsert(batch, PANEL_KEYS):
             refresh()
 
     _drain(rollup, handle, checkpoint, "month_end_forecast")
-    if table_exists(spark, panel_path):
+    if stored.exists():
         refresh()  # the run day may have moved on without new rows
-    if not table_exists(spark, forecast_path):
+    if not published.exists():
         empty = spark.createDataFrame([], "CREATED_DAY date, VERTICAL string, MEDIA_CHANNEL string")
         return spark.createDataFrame([], forecast_schema(empty, PANEL_DIMENSIONS, PANEL_MEASURES))
-    return spark.read.parquet(forecast_path)
+    return published.read().where(F.col("RUN_DAY") == F.lit(as_of)).drop("RUN_DAY")
