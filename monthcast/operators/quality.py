@@ -277,6 +277,63 @@ def completeness_by_key(
     return joined.select(key, "MEASURE", status.alias("STATUS"), value.cast("double").alias("SHORTFALL"))
 
 
+def shortfall_by_key(
+    panel: DataFrame,
+    factors: DataFrame,
+    anchor: dt.date,
+    measures: list[str],
+    key: str,
+    day_col: str = "CREATED_DAY",
+) -> DataFrame:
+    """Splits what the gate finds missing on the anchor day among the values of ``key``.
+
+    For every measure graded WARN or FAIL, the anchor day is set beside the baseline day that the gate
+    compared it with (the latest one if several are equally near). Each key with a row on either day gets
+    the difference of its holiday-normalized totals; they add up to the measure's shortfall."""
+    _, baselines = gate_comparison(panel, factors, anchor, measures, day_col)
+    nearest = baselines.where(F.col("DELTA") > 0).groupBy("MEASURE").agg(
+        F.min(F.struct("DELTA", (-F.unix_date("BASELINE_DAY")).alias("age"), "BASELINE_DAY", "LATEST_TOTAL")).alias("b")
+    )
+    status, _ = grade(F.col("b.LATEST_TOTAL"), F.col("b.DELTA"), F.lit(True))
+    short = nearest.where(status != F.lit(PASS)).select("MEASURE", "b.BASELINE_DAY", F.col("b.DELTA").alias("SHORT"))
+    same_dow = same_weekday_history(panel, anchor, day_col)
+    values = normalized_totals(same_dow, factors, measures, [key], day_col)
+    # One row per short measure.
+    beside = values.join(F.broadcast(short), "MEASURE").where((F.col("DAY") == F.lit(anchor)) | (F.col("DAY") == F.col("BASELINE_DAY")))
+    latest = F.col("DAY") == F.lit(anchor)
+    out = beside.groupBy("MEASURE", key, "BASELINE_DAY", "SHORT").agg(
+        F.sum(F.when(latest, 0.0).otherwise(F.col("TOTAL"))).alias("BASELINE_VALUE"),
+        F.sum(F.when(latest, F.col("TOTAL")).otherwise(0.0)).alias("LATEST_VALUE"),
+    )
+    missing = F.col("BASELINE_VALUE") - F.col("LATEST_VALUE")
+    return out.select(
+        "MEASURE", key, "BASELINE_DAY", "BASELINE_VALUE", "LATEST_VALUE", missing.alias("MISSING"), (missing / F.col("SHORT")).alias("SHARE")
+    )
+
+
+def completeness_gate_by_run(
+    panels: DataFrame, factors: DataFrame, measures: list[str], run_col: str = "RUN_DAY", day_col: str = "CREATED_DAY"
+) -> DataFrame:
+    """``completeness_gate`` for many runs at once. ``panels`` holds the daily totals that each run saw.
+
+    One row per run and measure: ``ANCHOR``, ``STATUS``, ``SHORTFALL`` and ``LOADED_TOTAL``, the anchor day's
+    total before holidays are taken out. A run's days (at most its extract window) meet in one row."""
+    days = factor_lookup(panels, factors, day_col, "H").select(
+        run_col, F.col(day_col).alias("DAY"), "H", *measures
+    ).unpivot([run_col, "DAY", "H"], measures, "MEASURE", "LOADED")
+    runs = days.groupBy(run_col, "MEASURE").agg(
+        F.max(F.struct("DAY", "LOADED", "H")).alias("a"), F.collect_list(F.struct("DAY", (F.col("LOADED") / F.col("H")).alias("TOTAL"))).alias("days")
+    )
+    anchor, latest = F.col("a.DAY"), F.col("a.LOADED") / F.col("a.H")
+    baselines = F.filter("days", lambda d: (d["DAY"] < anchor) & (weekday(d["DAY"]) == weekday(anchor)))
+    deltas = F.transform("baselines", lambda d: d["TOTAL"] - latest)
+    runs = runs.withColumn("baselines", baselines).withColumn("delta", F.array_min(F.filter(deltas, lambda x: x > 0)))
+    status, value = grade(latest, F.col("delta"), F.size("baselines") > 0)
+    return runs.select(
+        run_col, "MEASURE", anchor.alias("ANCHOR"), status.alias("STATUS"), value.cast("double").alias("SHORTFALL"), F.col("a.LOADED").alias("LOADED_TOTAL")
+    )
+
+
 def completeness_history(
     rows: DataFrame,
     factors: DataFrame | None,

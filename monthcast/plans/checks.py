@@ -165,14 +165,18 @@ def run_findings(
     as_of: dt.date,
     dimensions: list[str] = PANEL_DIMENSIONS,
     measures: list[str] = PANEL_MEASURES,
+    day_col: str = "CREATED_DAY",
+    validation: DataFrame | None = None,
 ) -> DataFrame:
-    """All findings of a daily run: validation, history, completeness, staleness and runway."""
+    """All findings of a daily run: validation, history, completeness, staleness and runway.
+
+    ``validation`` replaces the check of the panel's own columns, for a panel made from other columns."""
     spark = panel.sparkSession
     parts = [
-        validate_panel(panel, "CREATED_DAY", dimensions, measures),
-        check_history(panel),
-        gate(panel, factors, anchor, measures) if anchor else _no_anchor(spark, "completeness", measures),
-        stale_anchor(panel, as_of),
+        validation if validation is not None else validate_panel(panel, day_col, dimensions, measures),
+        check_history(panel, day_col),
+        gate(panel, factors, anchor, measures, day_col) if anchor else _no_anchor(spark, "completeness", measures),
+        stale_anchor(panel, as_of, day_col),
         calendar_runway(factors, as_of),
     ]
     out = parts[0]

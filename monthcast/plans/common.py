@@ -56,6 +56,11 @@ def run_day(spark: SparkSession, tables_dir: str, as_of=None) -> dt.date:
     return newest_load_day(read_facts(spark, tables_dir))
 
 
+def settled_run_day(spark: SparkSession, tables_dir: str, as_of=None) -> dt.date:
+    """``as_of``, by default a week before the newest fact load, when that run's days have mostly arrived."""
+    return as_date(as_of) if as_of is not None else run_day(spark, tables_dir) - dt.timedelta(days=7)
+
+
 def run_time(as_of: dt.date, run_ts=None) -> dt.datetime:
     """The run's timestamp; by default the nightly run hour on the run day."""
     return as_timestamp(run_ts) if run_ts is not None else utc_instant(as_of, RUN_HOUR)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.functions.dates import as_timestamp, last_day_of_month, utc_instant
-from monthcast.functions.measures import PANEL_MEASURES, REVENUE_MEASURES, money_total, revenue
+from monthcast.functions.measures import PANEL_MEASURES, REVENUE_MEASURES, money_total, revenue, value_total
 from monthcast.operators.extract import (
     anchor_day,
     daily_rollup,
@@ -167,8 +167,8 @@ def month_projection_summary(spark: SparkSession, tables_dir: str, as_of=None) -
     long = forecast.unpivot([*dims, "RECORD_TYPE"], PANEL_MEASURES, "MEASURE", "VALUE")
     is_forecast = F.col("RECORD_TYPE") == F.lit(FORECAST)
     out = long.groupBy(*dims, "MEASURE").agg(
-        money_total(F.when(~is_forecast, F.col("VALUE"))).alias("ACTUAL_TO_DATE"),
-        money_total(F.when(is_forecast, F.col("VALUE"))).alias("FORECAST_REST"),
+        value_total(F.when(~is_forecast, F.col("VALUE"))).alias("ACTUAL_TO_DATE"),
+        value_total(F.when(is_forecast, F.col("VALUE"))).alias("FORECAST_REST"),
     )
     elapsed = anchor.day if anchor else None
     left = (last_day_of_month(anchor) - anchor).days if anchor else None
@@ -187,7 +187,7 @@ def month_projection_summary(spark: SparkSession, tables_dir: str, as_of=None) -
 def projected_totals(forecast: DataFrame, key: str = "VERTICAL", measures: list[str] = PANEL_MEASURES) -> DataFrame:
     """Projected month total of each measure per key, actual and forecast rows together."""
     return forecast.where(F.col(key).isNotNull()).groupBy(key).agg(
-        *[money_total(F.col(m)).alias(m) for m in measures]
+        *[value_total(F.col(m)).alias(m) for m in measures]
     )
 
 
@@ -221,7 +221,7 @@ def forecast_holiday_effect(spark: SparkSession, tables_dir: str, as_of=None) ->
     def day_revenue(df: DataFrame, name: str) -> DataFrame:
         total = sum((F.col(m) for m in REVENUE_MEASURES[1:]), F.col(REVENUE_MEASURES[0]))
         return df.where(F.col("RECORD_TYPE") == F.lit(FORECAST)).groupBy("DAY_DATE").agg(
-            money_total(total).alias(name)
+            value_total(total).alias(name)
         )
 
     bounded = factors_between(factors, anchor - dt.timedelta(days=6), last_day_of_month(anchor))

@@ -14,14 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.functions.dates import first_run_day_seeing, parse_iso_day, utc_instant
+from monthcast.functions.dates import first_run_day_seeing
 from monthcast.functions.measures import MONEY, composite
 from monthcast.operators.extract import (
     DAY,
     anchor_day,
     daily_rollup,
     label_columns,
-    segment_filter,
     select_facts,
 )
 from monthcast.operators.findings import BLOCKING, FAIL, FINDINGS_SCHEMA
@@ -41,7 +40,6 @@ from monthcast.plans.common import (
     DEFAULT_SPEC,
     RUN_HOUR,
     ForecastSpec,
-    facts_as_loaded,
     holiday_calendar,
     materialize,
     run_day,
@@ -70,6 +68,56 @@ def write_findings(findings: DataFrame, path: str, run: dt.date, spec_name: str)
     return findings.sparkSession.read.schema(FINDINGS_SCHEMA).parquet(folder)
 
 
+def publish_if_sound(
+    panel: DataFrame,
+    findings: DataFrame,
+    calendar: HolidayCalendar,
+    as_of: dt.date,
+    run_ts: dt.datetime,
+    snapshot_path: str,
+    findings_path: str,
+    spec: ForecastSpec,
+    upload_day: dt.date | None = None,
+    publish: bool | None = None,
+    day_col: str = DAY,
+) -> RunResult:
+    """Stores the findings and, only if none of them blocks (FAIL or NO_BASELINE), forecasts from the
+    panel and replaces the upload day. Warnings never block. ``publish=False`` is a dry run."""
+    spark, upload_day = panel.sparkSession, upload_day or upload_day_of(run_ts)
+    anchor = anchor_day(panel, day_col)
+    stored = write_findings(findings.unionByName(calendar.findings()), findings_path, as_of, spec.name)
+    if stored.where(F.col("status").isin(*BLOCKING)).limit(1).count():
+        dimensions, measures = ([c for c in names if c in panel.columns] for names in (spec.dimensions, spec.measures))
+        empty = spark.createDataFrame([], forecast_schema(panel, dimensions, measures))
+        return RunResult(as_of, anchor, stored, False, stamp_snapshot(empty, run_ts, upload_day))
+    forecast = month_end_forecast(panel, calendar.factors, anchor, spec.dimensions, spec.measures, day_col)
+    stamped = stamp_snapshot(forecast, run_ts, upload_day)
+    if not (spec.publish if publish is None else publish):
+        return RunResult(as_of, anchor, stored, False, stamped)
+    replace_snapshot(stamped, snapshot_path, upload_day)
+    return RunResult(as_of, anchor, stored, True, read_upload_day(spark, snapshot_path, upload_day))
+
+
+def usable_roles(spec: ForecastSpec) -> tuple[list[str], list[str]]:
+    """The declared dimensions and measures that the extract provides under exactly that name."""
+    return tuple([c for c in names if c in PROVIDED_COLUMNS[role]] for role, names in (("dimension", spec.dimensions), ("measure", spec.measures)))
+
+
+def run_gated_panel(panel: DataFrame, calendar: HolidayCalendar, as_of: dt.date, run_ts: dt.datetime, snapshot_path: str,
+                    findings_path: str, spec: ForecastSpec = DEFAULT_SPEC, **options) -> RunResult:
+    """The gated run on a stored extract (``CREATED_DAY`` and the spec's usable columns)."""
+    dimensions, measures = usable_roles(spec)
+    # Every check runs for every spec; a declared name that is not exactly a provided column blocks.
+    findings = run_findings(panel, anchor_day(panel), calendar.factors, as_of, dimensions, measures)
+    wrong = [("dimension", d) for d in spec.dimensions if d not in dimensions]
+    wrong += [("measure", m) for m in spec.measures if m not in measures]
+    wrong += [("date", spec.date_col)] if spec.date_col != DAY else []
+    if wrong:
+        missing = panel.sparkSession.createDataFrame([(role, name, FAIL, None) for role, name in wrong], FINDINGS_SCHEMA)
+        findings = missing.unionByName(findings)
+    return publish_if_sound(panel, findings, calendar, as_of, run_ts, snapshot_path, findings_path, spec, **options)
+
+
 def run_gated_forecast(
     spark: SparkSession,
     facts: DataFrame,
@@ -82,37 +130,11 @@ def run_gated_forecast(
     upload_day: dt.date | None = None,
     publish: bool | None = None,
 ) -> RunResult:
-    """Validates, checks completeness and history, forecasts, and publishes only if nothing
-    blocks (FAIL or NO_BASELINE). Warnings never block. ``publish=False`` is a dry run."""
-    upload_day = upload_day or upload_day_of(run_ts)
-    provided = set(PROVIDED_COLUMNS["dimension"])
-    usable_dims = [d for d in spec.dimensions if d in provided]
-    usable_measures = [m for m in spec.measures if m in PROVIDED_COLUMNS["measure"]]
+    """Extracts the panel of one run day from the facts, validates it, checks completeness and history,
+    forecasts, and publishes only if nothing blocks."""
     rows = select_facts(facts, as_of, spec.window_days, spec.segment)
-    panel = materialize(daily_rollup(rows, usable_dims, usable_measures))
-    anchor = anchor_day(panel)
-    # Every check runs for every spec; a declared name that is not exactly a provided column blocks.
-    findings = run_findings(panel, anchor, calendar.factors, as_of, usable_dims, usable_measures)
-    wrong = [("dimension", d) for d in spec.dimensions if d not in usable_dims]
-    wrong += [("measure", m) for m in spec.measures if m not in usable_measures]
-    wrong += [("date", spec.date_col)] if spec.date_col != DAY else []
-    if wrong:
-        missing = spark.createDataFrame([(role, name, FAIL, None) for role, name in wrong], FINDINGS_SCHEMA)
-        findings = missing.unionByName(findings)
-    findings = findings.unionByName(calendar.findings())
-    stored = write_findings(findings, findings_path, as_of, spec.name)
-    blocked = stored.where(F.col("status").isin(*BLOCKING)).limit(1).count() > 0
-    wants_publish = spec.publish if publish is None else publish
-    empty = spark.createDataFrame([], forecast_schema(panel, usable_dims, usable_measures))
-    if blocked:
-        return RunResult(as_of, anchor, stored, False, stamp_snapshot(empty, run_ts, upload_day))
-    forecast = month_end_forecast(panel, calendar.factors, anchor, spec.dimensions, spec.measures)
-    stamped = stamp_snapshot(forecast, run_ts, upload_day)
-    if not wants_publish:
-        return RunResult(as_of, anchor, stored, False, stamped)
-    replace_snapshot(stamped, snapshot_path, upload_day)
-    snapshot = read_upload_day(spark, snapshot_path, upload_day)
-    return RunResult(as_of, anchor, stored, True, snapshot)
+    panel = materialize(daily_rollup(rows, *usable_roles(spec)))
+    return run_gated_panel(panel, calendar, as_of, run_ts, snapshot_path, findings_path, spec, upload_day=upload_day, publish=publish)
 
 
 def gated_daily_run(
@@ -144,6 +166,32 @@ def spec_from_row(row) -> ForecastSpec:
     )
 
 
+def _segment_flag(text: str) -> str:
+    return f"IN_SEGMENT_{text.encode().hex()}"
+
+
+def shared_rollup(facts: DataFrame, as_of: dt.date, specs: list[ForecastSpec]) -> DataFrame:
+    """One roll-up that every spec's panel can be summed from: the longest window, all dimensions that any
+    spec uses, a flag per segment text, and exact decimal sums."""
+    roles = [usable_roles(s) for s in specs]
+    dimensions, measures = (sorted({c for r in roles for c in r[k]}) for k in (0, 1))
+    texts = sorted({s.segment for s in specs if s.segment is not None})
+    rows = select_facts(facts, as_of, max((s.window_days for s in specs), default=0), None)
+    flags = [F.coalesce(F.col("vertical").contains(t), F.lit(False)).alias(_segment_flag(t)) for t in texts]
+    keys = [F.col(DAY).alias(DAY), *flags, *[e.alias(n) for n, e in label_columns(dimensions).items()]]
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("ROWS"), *[F.sum(composite(m).cast(MONEY)).alias(m) for m in measures])
+
+
+def panel_of_spec(shared: DataFrame, as_of: dt.date, spec: ForecastSpec) -> DataFrame:
+    """The panel that ``spec`` would have extracted from the facts itself."""
+    rows = shared.where(F.col(DAY) >= F.lit(as_of - dt.timedelta(days=spec.window_days)))
+    if spec.segment is not None:
+        rows = rows.where(F.col(_segment_flag(spec.segment)))
+    dimensions, measures = usable_roles(spec)
+    sums = [F.coalesce(F.sum(m).cast("double"), F.lit(0.0)).alias(m) for m in measures]
+    return rows.groupBy(DAY, *dimensions).agg(F.sum("ROWS").alias("ROWS"), *sums).drop("ROWS")
+
+
 def run_configured_specs(
     spark: SparkSession,
     tables_dir: str,
@@ -152,17 +200,17 @@ def run_configured_specs(
     run_ts=None,
 ) -> DataFrame:
     """Runs the gated forecast once per configured spec, each into its own target table under
-    ``warehouse_dir``. Returns one row per spec: whether it published, its anchor and row count,
+    ``warehouse_dir``. The facts are read once for all specs. Returns one row per spec: whether it published, its anchor and row count,
     and the first blocking finding if any; all findings go to ``warehouse_dir/run_findings``."""
     as_of = run_day(spark, tables_dir, as_of)
     ts = run_time(as_of, run_ts)
-    facts = read_facts(spark, tables_dir)
     calendar = holiday_calendar(spark, tables_dir)
+    specs = [spec_from_row(row) for row in read_run_specs(spark, tables_dir).orderBy("spec_name").collect()]
+    shared = materialize(shared_rollup(read_facts(spark, tables_dir), as_of, specs), "shared_panel")
     summaries = []
-    for row in read_run_specs(spark, tables_dir).orderBy("spec_name").collect():
-        spec = spec_from_row(row)
-        result = run_gated_forecast(
-            spark, facts, calendar, as_of, ts, os.path.join(warehouse_dir, spec.target_table),
+    for spec in specs:
+        result = run_gated_panel(
+            materialize(panel_of_spec(shared, as_of, spec)), calendar, as_of, ts, os.path.join(warehouse_dir, spec.target_table),
             os.path.join(warehouse_dir, "run_findings"), spec,
         )
         block = result.findings.where(F.col("status").isin(*BLOCKING)).orderBy("check", "subject").limit(1).collect()
@@ -188,23 +236,19 @@ def snapshot_backfill(
     last=None,
 ) -> DataFrame:
     """Rebuilds gated snapshots for every run day in ``[first, last]`` that has no upload yet, each
-    on the facts loaded before that day's run hour. Each day is committed on its own, so a
-    stopped backfill resumes where it stopped. Returns the rows published by this call."""
+    on the facts loaded before that day's run hour. The facts are read once for all days; each day is
+    committed on its own, so a stopped backfill resumes where it stopped. Returns the rows published by this call."""
     last = run_day(spark, tables_dir, last)
     first = run_day(spark, tables_dir, first) if first is not None else last - dt.timedelta(days=6)
-    facts = read_facts(spark, tables_dir)
     calendar = holiday_calendar(spark, tables_dir)
     done = uploaded_days(read_snapshot_table(spark, snapshot_path), first, last)
-    published = []
-    for day in days_between(first, last):
-        if day in done:
-            continue
-        loaded = facts_as_loaded(facts, utc_instant(day, RUN_HOUR))
-        result = run_gated_forecast(
-            spark, loaded, calendar, day, dt.datetime.now(dt.timezone.utc), snapshot_path, findings_path,
-            upload_day=day,
-        )
-        if result.published:
+    pending, published = [day for day in days_between(first, last) if day not in done], []
+    if pending:
+        panels = materialize(replay_panel(read_facts(spark, tables_dir), pending[0], pending[-1]).repartition("RUN_DAY"), "backfill")
+    for day in pending:
+        panel = panels.where(F.col("RUN_DAY") == F.lit(day)).drop("RUN_DAY")
+        now = dt.datetime.now(dt.timezone.utc)
+        if run_gated_panel(panel, calendar, day, now, snapshot_path, findings_path, upload_day=day).published:
             published.append(day)
     table = read_snapshot_table(spark, snapshot_path)
     return table.where(F.col(UPLOAD_DAY).isin(*published)) if published else table.limit(0)
@@ -228,22 +272,23 @@ def replay_panel(
     w = spec.window_days
     lo = (first - dt.timedelta(days=w)).isoformat()
     hi = (last - dt.timedelta(days=1)).isoformat()
-    rows = segment_filter(facts.where((F.col("created_day") >= lo) & (F.col("created_day") <= hi)), spec.segment)
-    rows = rows.withColumn(DAY, parse_iso_day(F.col("created_day"))).where(F.col(DAY).isNotNull())
-    labels = label_columns(spec.dimensions)
-    partial = rows.groupBy(
-        F.col(DAY).alias(DAY),
-        first_run_day_seeing(F.col("loaded_at"), run_hour).alias("VISIBLE"),
-        *[e.alias(n) for n, e in labels.items()],
-    ).agg(*[F.sum(composite(m).cast(MONEY)).alias(m) for m in spec.measures])
+    rows = select_facts(facts.where((F.col("created_day") >= lo) & (F.col("created_day") <= hi)), segment=spec.segment)
+    return run_panels(arrival_sums(rows, spec.dimensions, spec.measures, run_hour), first, last, w, spec.dimensions, spec.measures)
+
+
+def arrival_sums(rows: DataFrame, dimensions: list[str], measures: list[str], run_hour: int = RUN_HOUR) -> DataFrame:
+    """Exact sums per day, series and ``VISIBLE``, the first run day that sees the rows."""
+    seen = first_run_day_seeing(F.col("loaded_at"), run_hour).alias("VISIBLE")
+    labels = [e.alias(n) for n, e in label_columns(dimensions).items()]
+    return rows.groupBy(F.col(DAY).alias(DAY), seen, *labels).agg(*[F.sum(composite(m).cast(MONEY)).alias(m) for m in measures])
+
+
+def run_panels(sums: DataFrame, first: dt.date, last: dt.date, window_days: int, dimensions: list[str], measures: list[str]) -> DataFrame:
+    """The panel of every run day in ``[first, last]`` from ``arrival_sums``, tagged ``RUN_DAY``."""
     start = F.greatest(F.col("VISIBLE"), F.date_add(F.col(DAY), 1), F.lit(first))
-    end = F.least(F.date_add(F.col(DAY), w), F.lit(last))
-    fanned = partial.where(start <= end).select(
-        F.explode(F.sequence(start, end)).alias("RUN_DAY"), DAY, *spec.dimensions, *spec.measures
-    )
-    return fanned.groupBy("RUN_DAY", DAY, *spec.dimensions).agg(
-        *[F.sum(m).cast("double").alias(m) for m in spec.measures]
-    )
+    end = F.least(F.date_add(F.col(DAY), window_days), F.lit(last))
+    fanned = sums.where(start <= end).select(F.explode(F.sequence(start, end)).alias("RUN_DAY"), DAY, *dimensions, *measures)
+    return fanned.groupBy("RUN_DAY", DAY, *dimensions).agg(*[F.sum(m).cast("double").alias(m) for m in measures])
 
 
 def replay_forecasts(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -100,12 +100,30 @@ def read_facts(spark: SparkSession, tables_dir: str, name: str = "exec_report")
     return spark.read.schema(FACT_SCHEMA).parquet(table_path(tables_dir, name))
 
 
+def read_control_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A headed comma-separated file read by column name into the declared ``schema``.
+
+    The file's columns may come in any order, and columns that are not declared are ignored. A declared
+    column that the file lacks is an error, and so is a value that is not of its type (when the rows are
+    read); an empty field is null."""
+    named = spark.read.csv(path, header=True)
+    missing = [f.name for f in schema.fields if f.name.lower() not in {c.lower() for c in named.columns}]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}; it has {', '.join(named.columns)}")
+
+    def typed(field: StructField) -> Column:
+        value = F.col(f"`{field.name}`").try_cast(field.dataType)
+        wrong = F.col(f"`{field.name}`").isNotNull() & value.isNull()
+        message = F.concat(F.lit(f"{field.name} is not a {field.dataType.simpleString()}: "), F.col(f"`{field.name}`"))
+        return F.when(wrong, F.raise_error(message).cast(field.dataType)).otherwise(value).alias(field.name)
+
+    return named.select(*map(typed, schema.fields))
+
+
 def read_control_totals(spark: SparkSession, path: str) -> DataFrame:
     """Control totals per month and vertical, from a Parquet table or a headed CSV file."""
     if path.endswith(".csv"):
-        # By header name: the file's columns may come in any order.
-        named = spark.read.csv(path, header=True)
-        return named.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in TARGET_SCHEMA.fields])
+        return read_control_file(spark, path, TARGET_SCHEMA)
     return spark.read.schema(TARGET_SCHEMA).parquet(path)
 
 
@@ -122,6 +140,7 @@ def read_run_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(RUN_SPEC_SCHEMA).parquet(table_path(tables_dir, "run_specs"))
 
 
-def sql_source(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
-    """Runs user SQL against catalog tables or temp views; the result is the input panel."""
-    return spark.sql(sql, args=args or None)
+def sql_source(spark: SparkSession, sql: str, args: dict | None = None, **tables: DataFrame) -> DataFrame:
+    """The result of user SQL, the input panel of a forecast. The SQL reads catalog tables and views by name
+    and the given ``tables`` as ``{name}``; ``args`` fills in its ``:name`` markers."""
+    return spark.sql(sql, args=args or None, **tables)

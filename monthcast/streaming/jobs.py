@@ -1,14 +1,15 @@
 """Structured Streaming versions of the panel, dedup, completeness and forecast jobs.
 
-Facts arrive as Parquet files in load order. Every job keeps its running result in Spark's state
+Facts arrive as Parquet files in load order. The jobs that add up keep their sums in Spark's state
 store (a streaming aggregation in update mode, no watermark, because a late row of any age must
-still count) and hands each micro-batch to ``foreachBatch``. The batch holds the full current
+still count) and hand each micro-batch to ``foreachBatch``. The batch holds the full current
 value of every key it touched, so writing it is an idempotent upsert: a batch replayed after a
 restart rewrites the same values and nothing is counted twice. Progress lives in the checkpoint
 folder; runs use the available-now trigger, so a scheduled run drains what has arrived and stops.
 
-State size is one entry per key (day and series for the panel, one per fact line for dedup,
-one per day for the monitor); on a cluster use the RocksDB state store provider.
+State size is one entry per key (day and series for the panel, one per day for the monitor); on a
+cluster use the RocksDB state store provider. The dedup compares each batch with its stored table
+instead and keeps no state.
 """
 
 from __future__ import annotations
