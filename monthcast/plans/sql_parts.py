@@ -65,7 +65,7 @@ def money_total(expr: str) -> str:
 
 
 DIMENSION_SQL = {"VERTICAL": CLEAN_VERTICAL, "MEDIA_CHANNEL": CLEAN_CHANNEL, "CAMPAIGN_ID": "campaign_id"}
-DIMENSION_TYPES = {"VERTICAL": "VARCHAR", "MEDIA_CHANNEL": "VARCHAR", "CAMPAIGN_ID": "BIGINT"}
+DIMENSION_TYPES = {"VERTICAL": "VARCHAR", "MEDIA_CHANNEL": "VARCHAR", "CAMPAIGN_ID": "BIGINT", "CHANNEL": "VARCHAR"}
 
 # Usable calendar: parsed date, factor null (as 1) or above 0, dates with one factor only.
 CALENDAR_CTE = """cal_rows AS (
@@ -115,8 +115,10 @@ def forecast_sql(
     source: str = "exec_report",
     as_of: str = RUN_DAY,
     text_dates: bool = False,
+    panel: str | None = None,
 ) -> str:
-    """The month-end forecast for one run day, per the rules of the daily job."""
+    """The month-end forecast for one run day, per the rules of the daily job; ``panel`` replaces the
+    extract by any query over ``fact_rows`` with ``CREATED_DAY``, the dimensions and the measures."""
     dims, measures = list(dims), list(measures)
     cal = EMPTY_CALENDAR_CTE if plain else CALENDAR_CTE
     dim_p = "".join(f", p.{d}" for d in dims)
@@ -130,7 +132,7 @@ def forecast_sql(
     src_out = "coalesce(strftime(MAPPED_FROM, '%Y-%m-%d'), '') AS MAPPED_FROM" if text_dates else "MAPPED_FROM"
     out_cols = ", ".join([day_out, src_out, "RECORD_TYPE", *dims, *measures])
     return f"""WITH fact_rows AS ({fact_rows(as_of, window, segment, source)}),
-panel AS ({panel_select(dims, measures)}),
+panel AS ({panel or panel_select(dims, measures)}),
 a AS (SELECT max(CREATED_DAY) AS T FROM panel),
 {cal},
 spine AS (

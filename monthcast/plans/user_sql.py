@@ -7,6 +7,7 @@ known about it. Result columns are upper-cased and declared names must then matc
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from monthcast.operators.holidays import HolidayCalendar
 from monthcast.operators.quality import validate_panel
 from monthcast.operators.snapshots import STAMP, UPLOAD_DAY
 from monthcast.plans.checks import run_findings
-from monthcast.plans.common import ForecastSpec, holiday_calendar, materialize, run_time, settled_run_day
+from monthcast.plans.common import ForecastSpec, holiday_calendar, materialize, run_time, scratch_dir, settled_run_day
 from monthcast.plans.run import RunResult, publish_if_sound
 from monthcast.sources.tables import read_facts, sql_source
 
@@ -46,7 +47,8 @@ WITH lines AS (
 SELECT business_day, channel, sales, spend, sales - spend AS margin FROM sums
 """
 CHANNEL_MARGIN = ForecastSpec(
-    dimensions=["CHANNEL"], measures=["SALES", "SPEND", "MARGIN"], date_col="BUSINESS_DAY", segment=None, name="channel_margin"
+    dimensions=["CHANNEL"], measures=["SALES", "SPEND", "MARGIN"], date_col="BUSINESS_DAY", segment=None, target_table="channel_margin",
+    name="channel_margin",
 )
 
 
@@ -91,15 +93,22 @@ def run_sql_forecast(
 def forecast_from_user_sql(
     spark: SparkSession,
     tables_dir: str,
-    snapshot_path: str,
-    findings_path: str,
     sql: str = CHANNEL_MARGIN_SQL,
     spec: ForecastSpec = CHANNEL_MARGIN,
     as_of=None,
     run_ts=None,
-) -> RunResult:
-    """Runs ``sql`` on the warehouse's facts (``{exec_report}``, with ``:as_of`` as the run day) and forecasts
-    from its result. By default the run is that of a week before the newest load."""
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Runs ``sql`` on the warehouse's facts (``{exec_report}``, with ``:as_of`` as the run day), forecasts from
+    its result and returns the forecast, which is empty if a check blocks.
+
+    The stamped forecast goes to the spec's target table and all findings to ``run_findings``, both under
+    ``warehouse_dir`` (by default a new folder in the cluster's checkpoint folder). By default the run is that
+    of a week before the newest load."""
     as_of = settled_run_day(spark, tables_dir, as_of)
-    result = sql_source(spark, sql, {"as_of": as_of}, exec_report=read_facts(spark, tables_dir))
-    return run_sql_forecast(result, spec, holiday_calendar(spark, tables_dir), as_of, run_time(as_of, run_ts), snapshot_path, findings_path)
+    warehouse_dir = warehouse_dir or scratch_dir(spark, "user_sql")
+    result = run_sql_forecast(
+        sql_source(spark, sql, {"as_of": as_of}, exec_report=read_facts(spark, tables_dir)), spec, holiday_calendar(spark, tables_dir),
+        as_of, run_time(as_of, run_ts), os.path.join(warehouse_dir, spec.target_table), os.path.join(warehouse_dir, "run_findings"),
+    )
+    return result.snapshot.drop(UPLOAD_DAY, STAMP)
