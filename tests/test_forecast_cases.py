@@ -17,10 +17,7 @@ from monthcast.operators.holidays import empty_factors
 D = dt.date
 
 # A small holiday calendar for the tests: day and share of normal demand.
-FACTORS = {
-    D(2019, 11, 11): 0.7, D(2019, 11, 27): 0.7, D(2019, 11, 28): 0.5, D(2019, 11, 29): 0.5,
-    D(2019, 12, 24): 0.5, D(2019, 12, 25): 0.5, D(2019, 12, 26): 0.7, D(2019, 12, 31): 0.7,
-}
+FACTORS = {D(2025, 4, 10): 0.8, D(2025, 4, 21): 0.6, D(2025, 4, 29): 0.9, D(2025, 5, 1): 0.4, D(2025, 5, 13): 0.6, D(2025, 5, 29): 0.8}
 
 
 def factors_df(spark):
@@ -43,11 +40,11 @@ def summary(df):
 @pytest.mark.parametrize(
     "anchor, case, actual_rows, actual_sum, forecast_rows, forecast_sum",
     [
-        (D(2019, 11, 14), "mid_month", 14, 1370, 16, 1470),
-        (D(2019, 11, 28), "mid_month", 28, 2690, 2, 150),
-        (D(2019, 11, 30), "EOM", 30, 2840, 0, 0),
-        (D(2019, 12, 1), "mid_month", 1, 100, 30, 2840),
-        (D(2019, 12, 2), "first_7_days", 2, 200, 29, 2740),
+        (D(2025, 4, 14), "mid_month", 14, 1380, 16, 1550),
+        (D(2025, 4, 29), "mid_month", 29, 2830, 1, 100),
+        (D(2025, 4, 30), "EOM", 30, 2930, 0, 0),
+        (D(2025, 5, 1), "mid_month", 1, 40, 30, 2940),
+        (D(2025, 5, 2), "first_7_days", 2, 140, 29, 2840),
     ],
 )
 def test_month_positions(spark, anchor, case, actual_rows, actual_sum, forecast_rows, forecast_sum):
@@ -66,19 +63,19 @@ def test_month_positions(spark, anchor, case, actual_rows, actual_sum, forecast_
 
 
 def test_holiday_anchor_as_written_scales_the_anchor_actual(spark):
-    anchor = D(2019, 11, 28)
+    anchor = D(2025, 4, 29)
     out = month_end_forecast(panel_df(spark, anchor), factors_df(spark), anchor, ["SERIES"], ["M"],
                              soften_anchor_day=True)
     n_act, s_act, n_fc, s_fc, _ = summary(out)
-    assert (n_act, s_act, n_fc, s_fc) == (28, 2665, 2, 150)
+    assert (n_act, s_act, n_fc, s_fc) == (29, 2821, 1, 100)
 
 
 def test_source_week_across_months_restores_holiday_source(spark):
-    anchor = D(2019, 12, 2)
+    anchor = D(2025, 5, 2)
     out = month_end_forecast(panel_df(spark, anchor), factors_df(spark), anchor, ["SERIES"], ["M"])
-    row = out.where(F.col("DAY_DATE") == F.lit(D(2019, 12, 25))).first()
-    assert row.MAPPED_FROM == D(2019, 11, 27)
-    assert row.M == pytest.approx(70 * 0.5 / 0.7)
+    row = out.where(F.col("DAY_DATE") == F.lit(D(2025, 5, 13))).first()
+    assert row.MAPPED_FROM == D(2025, 4, 29)
+    assert row.M == pytest.approx(90 * 0.6 / 0.9)
 
 
 def test_leap_february(spark):
@@ -133,7 +130,7 @@ def test_no_dimensions_and_empty_panel(spark):
 
 
 def test_scaling_input_scales_output_and_dense_panel_row_count(spark):
-    anchor = D(2019, 11, 14)
+    anchor = D(2025, 4, 14)
     series = ["S1", "S2", "S3"]
     rows = [(anchor - dt.timedelta(days=i), s, 10.0 + i + k) for i in range(40) for k, s in enumerate(series)]
     panel = spark.createDataFrame(rows, "CREATED_DAY date, SERIES string, M double")
