@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from monthcast.llm.scratch import text_blocks, utf8
-from monthcast.llm.vocabulary import word_counts, words_of
+from monthcast.llm.vocabulary import lowest_frequency, word_counts, words_of
 
 SUBSETS = 32
 DENSITIES = 16
@@ -80,13 +80,7 @@ def learn_lexicon(docs: DataFrame, max_share: float = 0.1, max_terms: int = 60_0
     ``max_terms``, which bounds what every task has to hold."""
     counts = word_counts(docs, per_document=True).where(F.col("n") <= F.lit(max_share * max(docs.count(), 10))).persist()
     try:
-        low, total = 1, 0
-        by_frequency = counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).count().orderBy(F.desc("n")).collect()
-        for n, terms in by_frequency:
-            total += terms
-            if total > max_terms:
-                low = n + 1
-                break
+        low = lowest_frequency(counts, max_terms)
         return Lexicon.of([bytes(r[0]) for r in counts.where(F.col("n") >= low).select("word").collect()])
     finally:
         counts.unpersist()

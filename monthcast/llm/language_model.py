@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from monthcast.llm.language import is_held_out
 from monthcast.llm.recurrent import RecurrentModel
 from monthcast.llm.scratch import Scratch, text_blocks, utf8
-from monthcast.llm.vocabulary import word_counts, words_of
+from monthcast.llm.vocabulary import lowest_frequency, word_counts, words_of
 
 BLOCK_BYTES = 16_000_000
 
@@ -44,12 +44,7 @@ def count_corpus(counts: DataFrame, documents: int, max_common: int) -> Corpus:
     """Words more frequent than a limit, chosen so that at most ``max_common`` of them come to the
     driver and go to every task."""
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    low, total = 1, 0
-    for n, words in counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).count().orderBy(F.desc("n")).collect():
-        total += words
-        if total > max_common:
-            low = n + 1
-            break
+    low = lowest_frequency(counts, max_common)
     common = {bytes(r[0]): r[1] for r in counts.where(F.col("n") >= low).collect()}
     ordered = sorted(common.items(), key=lambda x: (-x[1], x[0]))
     return Corpus(tokens + documents, distinct + (documents > 0), documents, dict(ordered))

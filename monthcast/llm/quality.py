@@ -18,9 +18,8 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from monthcast.llm.scratch import Scratch, text_blocks, utf8
 
@@ -160,13 +159,14 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
-def _posteriors(votes: DataFrame) -> dict[int, float]:
-    """Fits on the documents of each vote pattern (at most ``3**N_RULES`` rows reach the driver)."""
-    return fit_posteriors({r[0]: r[1] for r in votes.groupBy("votes").count().collect()})
+def _count_schema(docs: DataFrame) -> str:
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return ", ".join([f"doc_id {id_type}", *(f"{k} long" for k in COUNTS), "base_failed boolean", "votes long"])
 
 
-def _is_good(votes: Column, posteriors: dict[int, float], threshold: float) -> Column:
-    return votes.isin([p for p, good in posteriors.items() if good >= threshold])
+def _posteriors(counted: DataFrame) -> dict[int, float]:
+    """Fits on the vote patterns of all documents (at most ``3**N_RULES`` rows reach the driver)."""
+    return fit_posteriors({r[0]: r[1] for r in counted.groupBy("votes").count().collect()})
 
 
 def judge_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -174,10 +174,8 @@ def judge_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     Returns ``doc_id``, the counts, ``base_failed``, ``quality`` (posterior probability of good
     text) and ``kept``: false if the base limits fail, else ``quality >= threshold``."""
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = ", ".join([f"doc_id {id_type}", *(f"{k} long" for k in COUNTS), "base_failed boolean", "votes long"])
     scratch = Scratch(docs.sparkSession, "quality")
-    counted = scratch.table(docs.select("doc_id", "text").mapInArrow(_count_batches, schema), "counts")
+    counted = scratch.table(docs.select("doc_id", "text").mapInArrow(_count_batches, _count_schema(docs)), "counts")
     posteriors = _posteriors(counted)
     good = F.broadcast(docs.sparkSession.createDataFrame(list(posteriors.items()), "votes long, quality double"))
     return (
@@ -187,22 +185,19 @@ def judge_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
-@F.arrow_udf(LongType())
-def _votes(text: pa.Array) -> pa.Array:
-    """Vote pattern of a text, -1 if it fails the base limits."""
-    out = []
-    for block in text_blocks(pa.RecordBatch.from_arrays([text], names=["text"])):
-        c = text_counts(utf8(block.column("text")))
-        out.append(np.where(base_failed(c), -1, vote_pattern(rule_votes(c))))
-    return pa.array(np.concatenate(out) if out else np.zeros(0, np.int64))
-
-
 def keep_good_text(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents that pass ``judge_quality``, with all their columns. The rules are counted
-    once to fit the estimate and once to filter, so that no text is shuffled."""
-    votes = docs.select(_votes("text").alias("votes"))
-    posteriors = _posteriors(votes.where("votes >= 0"))
-    return docs.where(_is_good(_votes("text"), posteriors, threshold))
+    """The documents that ``judge_quality`` keeps, with all their columns. The rules are counted once to fit
+    the estimate and once to filter, so that no text is shuffled or stored."""
+    posteriors = _posteriors(docs.select("doc_id", "text").mapInArrow(_count_batches, _count_schema(docs)))
+    good = np.array([p for p, quality in posteriors.items() if quality >= threshold], np.int64)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch):
+                c = text_counts(utf8(block.column("text")))
+                yield block.filter(pa.array(~base_failed(c) & np.isin(vote_pattern(rule_votes(c)), good)))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_quality(spark, tables_dir: str) -> DataFrame:

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from monthcast.llm.numbering import total_before
 from monthcast.llm.scratch import Scratch, text_blocks
-from monthcast.llm.tokens import BLOCK_BYTES, ids_crc32, tokenizer_file, with_end, word_encoder
+from monthcast.llm.tokens import ids_crc32, tokenizer_file, with_end, word_encoder
 
+BLOCK_BYTES = 4_000_000
 ORC_OPTIONS = {
     "compression": "zstd",
-    "orc.stripe.size": str(64 << 20),
+    "orc.stripe.size": str(16 << 20),
     "orc.create.index": "true",
     "orc.row.index.stride": "1000",
     "orc.bloom.filter.columns": "doc_id",

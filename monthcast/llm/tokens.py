@@ -76,8 +76,8 @@ class WordEncoder:
         # With a normalizer, words are lower-cased and white space is dropped; without, it is kept.
         self.keeps_space = self.normalizer is None
         self.letters = byte_letters()
-        self.piece_ids = functools.lru_cache(maxsize=300_000)(self._piece_ids)
-        self.word_ids = functools.lru_cache(maxsize=300_000)(self._word_ids)
+        self.piece_ids = functools.lru_cache(maxsize=150_000)(self._piece_ids)
+        self.word_ids = functools.lru_cache(maxsize=150_000)(self._word_ids)
 
     def _piece_ids(self, piece: str) -> bytes:
         """Ids of one piece of a word, given as the vocabulary writes it."""

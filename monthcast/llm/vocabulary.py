@@ -38,3 +38,22 @@ def word_counts(docs: DataFrame, per_document: bool = False, held: int = 500_000
         return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
     return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def lowest_frequency(counts: DataFrame, most: int, pieces: int = 256) -> int:
+    """The lowest ``n`` that at most ``most`` rows of ``counts`` reach, which bounds how many words a limit lets
+    through. Searches ranges of frequencies, so only ``pieces`` sums at a time reach the driver."""
+    low, high, above = 1, (counts.agg(F.max("n")).first()[0] or 0) + 1, 0
+    while True:
+        step = -(-(high - low) // pieces) or 1
+        within = counts.where((F.col("n") >= low) & (F.col("n") < high))
+        sums = within.groupBy(F.floor((F.col("n") - low) / step).alias("piece")).count().orderBy(F.desc("piece")).collect()
+        for piece, words in sums:
+            if above + words > most:
+                low, high = low + piece * step, min(high, low + (piece + 1) * step)
+                break
+            above += words
+        else:
+            return low
+        if step == 1:
+            return high
