@@ -22,7 +22,8 @@ from monthcast.llm.numbering import total_before
 from monthcast.llm.scratch import Scratch, text_blocks
 from monthcast.llm.tokens import ids_crc32, tokenizer_file, with_end, word_encoder
 
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 8_000_000
+REMEMBERED_WORDS = 500_000
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.stripe.size": str(16 << 20),
@@ -39,7 +40,7 @@ def write_token_table(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch, max_bytes=BLOCK_BYTES):
-                ids, starts = with_end(*word_encoder(tokenizer).encode(block.column("text")), end_id)
+                ids, starts = with_end(*word_encoder(tokenizer, REMEMBERED_WORDS).encode(block.column("text")), end_id)
                 lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids.view(np.int32)))
                 yield pa.RecordBatch.from_arrays([block.column("doc_id"), lists], names=["doc_id", "ids"])
 

@@ -70,14 +70,14 @@ def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
 class WordEncoder:
     """Encodes texts with the tokenizer in ``path``, special tokens' strings as ordinary text."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remember: int):
         self.tokenizer = Tokenizer.from_file(path)
         self.model, self.normalizer, self.splitter = self.tokenizer.model, self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         # With a normalizer, words are lower-cased and white space is dropped; without, it is kept.
         self.keeps_space = self.normalizer is None
         self.letters = byte_letters()
-        self.piece_ids = functools.lru_cache(maxsize=150_000)(self._piece_ids)
-        self.word_ids = functools.lru_cache(maxsize=150_000)(self._word_ids)
+        self.piece_ids = functools.lru_cache(maxsize=remember)(self._piece_ids)
+        self.word_ids = functools.lru_cache(maxsize=remember)(self._word_ids)
 
     def _piece_ids(self, piece: str) -> bytes:
         """Ids of one piece of a word, given as the vocabulary writes it."""
@@ -118,9 +118,9 @@ class WordEncoder:
 
 
 @functools.cache
-def word_encoder(path: str) -> WordEncoder:
-    """One encoder per process, so that tasks share the words it has seen."""
-    return WordEncoder(path)
+def word_encoder(path: str, remember: int = 150_000) -> WordEncoder:
+    """One encoder per process, so that tasks share the last ``remember`` words it has seen."""
+    return WordEncoder(path, remember)
 
 
 def ids_crc32(ids: np.ndarray) -> int:
