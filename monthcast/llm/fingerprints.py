@@ -7,7 +7,8 @@ that an edit changes some of the hashes and leaves the others. Subsets come in d
 terms down to one in 2**15; a text uses the two at which about one of its terms falls into a subset.
 
 Equal texts have equal fingerprints. A text without any lexicon term is hashed as a whole, and a
-null text counts as empty. Rows that repeat a text get the same fingerprint.
+null text counts as empty. Rows that repeat a text get the same fingerprint; an empty table gives an
+empty lexicon and an empty result. Terms are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from monthcast.llm.scratch import text_blocks, utf8
-from monthcast.llm.vocabulary import lowest_frequency, word_counts, words_of
+from monthcast.llm.vocabulary import word_counts, word_hashes, words_of
 
 SUBSETS = 32
 DENSITIES = 16
@@ -37,25 +38,23 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Lexicon:
-    """Terms in sorted order, a hash of each, and how sparse a subset it still belongs to."""
+    """Hashes of the terms in sorted order, the place of each, and how sparse a subset it still belongs to."""
 
-    number: dict[bytes, int]
+    number: dict[int, int]
     hashes: np.ndarray
     depth: np.ndarray
 
     @classmethod
-    def of(cls, terms: list[bytes]) -> Lexicon:
-        terms = sorted(terms)
-        raw = b"".join(hashlib.blake2b(t, digest_size=8).digest() for t in terms)
-        hashes = np.frombuffer(raw, "<u8").astype(np.uint64)
+    def of(cls, hashes: np.ndarray) -> Lexicon:
+        hashes = np.sort(hashes)
         drawn = _mix(hashes[:, None] + np.arange(1, SUBSETS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         share = (drawn >> np.uint64(11)).astype(float) / 2**53
         depth = np.minimum(-np.log2(np.maximum(share, 2.0**-DENSITIES)), DENSITIES).astype(np.uint8)
-        return cls({t: i for i, t in enumerate(terms)}, hashes, depth)
+        return cls({h: i for i, h in enumerate(hashes.tolist())}, hashes, depth)
 
     def fingerprint(self, text: bytes) -> str:
         words = set(words_of(text))
-        found = set(map(self.number.get, words))
+        found = set(map(self.number.get, word_hashes(words).tolist()))
         found.discard(None)
         if not found:
             return "w" + hashlib.blake2b(b" ".join(sorted(words)), digest_size=8).hexdigest()
@@ -74,16 +73,15 @@ class Lexicon:
         return "".join(parts)
 
 
-def learn_lexicon(docs: DataFrame, max_share: float = 0.1, max_terms: int = 60_000) -> Lexicon:
-    """The band of terms between two document frequencies, counted over all documents: at most
-    ``max_share`` of them above, and below the lowest one that keeps the lexicon within
-    ``max_terms``, which bounds what every task has to hold."""
-    counts = word_counts(docs, per_document=True).where(F.col("n") <= F.lit(max_share * max(docs.count(), 10))).persist()
-    try:
-        low = lowest_frequency(counts, max_terms)
-        return Lexicon.of([bytes(r[0]) for r in counts.where(F.col("n") >= low).select("word").collect()])
-    finally:
-        counts.unpersist()
+def learn_lexicon(docs: DataFrame, min_share: float = 0.0005, max_share: float = 0.1) -> Lexicon:
+    """The terms that between ``min_share`` and ``max_share`` of the documents hold, counted over all of them.
+
+    The band bounds the lexicon at any corpus size: it has at most as many terms as a document has
+    distinct words on average, divided by ``min_share``."""
+    n_docs = docs.count()
+    band = F.col("n").between(F.lit(min_share * n_docs), F.lit(max_share * max(n_docs, 10)))
+    terms = word_counts(docs, per_document=True, hashed=True).where(band).select("word").collect()
+    return Lexicon.of(np.array([r[0] for r in terms], np.int64).view(np.uint64))
 
 
 def fingerprint(text: Column, lexicon: Lexicon) -> Column:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,12 @@ def words_of(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
-def word_counts(docs: DataFrame, per_document: bool = False, held: int = 500_000) -> DataFrame:
-    """``word`` (binary) and ``n``: how often it occurs in ``text``, or in how many texts.
+def word_hashes(words: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
+
+
+def word_counts(docs: DataFrame, per_document: bool = False, hashed: bool = False, held: int = 500_000) -> DataFrame:
+    """``word`` (binary, or a 64-bit hash as long) and ``n``: how often it occurs in ``text``, or in how many texts.
 
     Every task sums up before the shuffle, so a frequent word is one row per task; a task passes on
     its counts whenever it holds ``held`` words."""
@@ -35,9 +41,10 @@ def word_counts(docs: DataFrame, per_document: bool = False, held: int = 500_000
         yield as_rows(counts)
 
     def as_rows(counts: Counter[bytes]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+        words = pa.array(word_hashes(counts).view(np.int64)) if hashed else pa.array(counts.keys(), pa.binary())
+        return pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
-    return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, f"word {'long' if hashed else 'binary'}, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def lowest_frequency(counts: DataFrame, most: int, pieces: int = 256) -> int:
