@@ -7,7 +7,8 @@ cheapest labelling of the whole page is a minimum cut between content and boiler
 maximum flow. A short paragraph inside an article thus stays, and a long advert beside it goes.
 
 A page without html, or without content, gives an empty text. Unclosed tags, truncated pages and
-stray ``<`` are read the way browsers do. Rows that repeat a page give the same text.
+stray ``<`` are read the way browsers do. Rows that repeat a page give the same text; an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -52,6 +53,8 @@ BOILERPLATE_WORDS = frozenset(
 CONTENT_TAGS = frozenset(("article", "main"))
 CONTENT_WORDS = frozenset("article content entry main post story text".split())
 
+NOTHING = 1e-9  # capacity that only rounding leaves
+
 
 @dataclass
 class Block:
@@ -142,35 +145,49 @@ def content_cost(block: Block, text: str) -> float:
 
 def content_side(scores: list[float], edges: dict[tuple[int, int], float]) -> set[int]:
     """Nodes on the source side of the minimum cut. A node's positive score is its capacity from the
-    source, a negative one its capacity to the sink; ``edges`` hold the costs of parting two nodes."""
+    source, a negative one its capacity to the sink; ``edges`` hold the costs of parting two nodes.
+
+    Each round measures distances from all sources at once and fills every path that leads away from them, so the
+    number of rounds follows how far flow travels in the page and not how many blocks it has."""
     room: list[dict[int, float]] = [{} for _ in scores]
     for (i, j), cost in edges.items():
         room[i][j] = room[i].get(j, 0.0) + cost
         room[j][i] = room[j].get(i, 0.0) + cost
     left = list(scores)
     while True:
-        came = {i: i for i, x in enumerate(left) if x > 1e-9}
-        queue, end = deque(came), None
-        while queue and end is None:
+        sources = [i for i, x in enumerate(left) if x > NOTHING]
+        distance, queue, reached = dict.fromkeys(sources, 0), deque(sources), False
+        while queue:
             i = queue.popleft()
             for j, cap in room[i].items():
-                if cap > 1e-9 and j not in came:
-                    came[j] = i
-                    if left[j] < -1e-9:
-                        end = j
-                        break
+                if cap > NOTHING and j not in distance:
+                    distance[j] = distance[i] + 1
+                    reached = reached or left[j] < -NOTHING
                     queue.append(j)
-        if end is None:
-            return set(came)
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(left[path[-1]], -left[end], *(room[a][b] for b, a in zip(path, path[1:])))
-        for b, a in zip(path, path[1:]):
-            room[a][b] -= flow
-            room[b][a] += flow
-        left[path[-1]] -= flow
-        left[end] += flow
+        if not reached:
+            return set(distance)
+        untried = {i: list(room[i]) for i in distance}
+        for source in sources:
+            path = [source]
+            while path and left[source] > NOTHING:
+                i = path[-1]
+                if left[i] < -NOTHING:
+                    steps = list(zip(path, path[1:]))
+                    flow = min(left[source], -left[i], *(room[a][b] for a, b in steps))
+                    for a, b in steps:
+                        room[a][b] -= flow
+                        room[b][a] += flow
+                    left[source] -= flow
+                    left[i] += flow
+                    path = [source]
+                elif not untried[i]:
+                    path.pop()
+                    if path:
+                        untried[path[-1]].pop()
+                elif room[i][untried[i][-1]] > NOTHING and distance[untried[i][-1]] == distance[i] + 1:
+                    path.append(untried[i][-1])
+                else:
+                    untried[i].pop()
 
 
 def main_text(html: str | None, neighbours: float = 0.6, siblings: float = 0.6) -> str:

@@ -6,8 +6,9 @@ dimensions describe the text (length, share of non-ASCII bytes, lines), so a sha
 documents; a hash of the text orders those that are equal in a dimension. Medians come from
 distributed histograms that are refined until the bin at the median is light.
 
-Equal texts land in the same shard, unless together they are heavier than ``heavy`` of a shard:
-those are spread by document. A null text has no bytes. Rows that repeat a document are placed like
+Equal texts land in the same shard. Groups of them that weigh more than ``heavy`` of a shard are
+placed first, each into the shard with most room, and the tree fills what room is left; only groups
+that fit into no shard are spread by document. A null text has no bytes. Rows that repeat a document are placed like
 documents of their own; an empty table gives an empty result.
 """
 
@@ -56,8 +57,19 @@ def _by_node(nodes: list[Node], value) -> Column:
     return F.element_at(F.create_map(*(F.lit(x) for n in nodes for x in (n.first, value(n)))), F.col("node"))
 
 
-def _split(table: DataFrame, nodes: list[Node], tolerance: int) -> Column:
-    """The node of each row after every node in ``nodes`` is split in two."""
+def place_groups(groups: dict[int, int], shards: int, capacity: float) -> tuple[dict[int, int], list[float]]:
+    """The shard of each group (given with its size) that fits into one whole, and the room left in each shard."""
+    homes, room = {}, [capacity] * shards
+    for group, size in sorted(groups.items(), key=lambda g: (-g[1], g[0])):
+        emptiest = max(range(shards), key=room.__getitem__)
+        if size <= room[emptiest]:
+            homes[group] = emptiest
+            room[emptiest] -= size
+    return homes, room
+
+
+def _split(table: DataFrame, nodes: list[Node], tolerance: int, room: list[float]) -> Column:
+    """The node of each row after every node in ``nodes`` is split in two, in proportion to the room of its shards."""
     spans = table.where(F.col("node").isin([n.first for n in nodes])).groupBy("node")
     found = {r["node"]: r for r in spans.agg(F.sum("size").alias("size"), *(f(d).alias(f"{f.__name__}_{d}") for d in DIMENSIONS for f in (F.min, F.max))).collect()}
     nodes = [n for n in nodes if n.first in found]
@@ -67,7 +79,8 @@ def _split(table: DataFrame, nodes: list[Node], tolerance: int) -> Column:
         r = found[n.first]
         n.dimension = max(DIMENSIONS, key=lambda d: r[f"max_{d}"] - r[f"min_{d}"])
         n.low, n.high = r[f"min_{n.dimension}"] << HASH_BITS, (r[f"max_{n.dimension}"] + 1) << HASH_BITS
-        n.goal = r["size"] * (n.shards // 2) / n.shards
+        first, both = (sum(room[n.first : n.first + k]) for k in (n.shards // 2, n.shards))
+        n.goal = r["size"] * first / both if both else 0.0
     dimension = _by_node(nodes, lambda n: n.dimension)
     value = F.coalesce(*(F.when(dimension == d, F.col(d)) for d in DIMENSIONS))
     key = F.shiftleft(value, HASH_BITS) + F.col("tie")
@@ -114,16 +127,21 @@ def shard_documents(docs: DataFrame, shards: int, heavy: float = 0.1, precision:
     total = table.agg(F.sum("size")).first()[0] or 0
     # At most shards / heavy texts can be this heavy.
     copied = table.groupBy("text_hash").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
-    spread = [r[0] for r in copied.where((F.col("n") > 1) & (F.col("size") > heavy * total / shards)).select("text_hash").collect()]
+    heavy_groups = copied.where((F.col("n") > 1) & (F.col("size") > heavy * total / shards)).select("text_hash", "size").collect()
+    homes, room = place_groups({r[0]: r[1] for r in heavy_groups}, shards, total / shards)
+    spread = [r[0] for r in heavy_groups if r[0] not in homes]
     tie = F.when(F.col("text_hash").isin(spread), F.xxhash64("doc_id", "text_hash")).otherwise(F.col("text_hash"))
-    table = table.withColumn("tie", F.shiftrightunsigned(tie, 64 - HASH_BITS)).withColumn("node", F.lit(0)).drop("text_hash")
+    # Rows that have their shard already are in nodes below zero, which the tree leaves alone.
+    node = F.coalesce(*(F.when(F.col("text_hash") == group, F.lit(-1 - shard)) for group, shard in homes.items()), F.lit(0))
+    table = table.withColumn("tie", F.shiftrightunsigned(tie, 64 - HASH_BITS)).withColumn("node", node).drop("text_hash")
     nodes, level = [Node(0, shards)], 0
     while nodes := [n for n in nodes if n.shards > 1]:
-        table = scratch.table(table.withColumn("node", _split(table, nodes, int(precision * total / shards))), f"level{level}")
+        table = scratch.table(table.withColumn("node", _split(table, nodes, int(precision * total / shards), room)), f"level{level}")
         scratch.drop("sized" if level == 0 else f"level{level - 1}")
         nodes = [Node(*x) for n in nodes for x in ((n.first, n.shards // 2), (n.first + n.shards // 2, n.shards - n.shards // 2))]
         level += 1
-    return total_before(table.withColumnRenamed("node", "shard"), "slot", F.lit(1), "part", ["doc_id"], ["shard"]).select(
+    shard = F.when(F.col("node") < 0, -1 - F.col("node")).otherwise(F.col("node"))
+    return total_before(table.withColumn("shard", shard).drop("node"), "slot", F.lit(1), "part", ["doc_id"], ["shard"]).select(
         "doc_id", "size", "text_crc32", "shard", "slot"
     )
 

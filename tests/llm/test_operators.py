@@ -143,6 +143,18 @@ def test_shards_are_balanced_and_keep_copies_together(docs):
     assert shard[0] == shard[1]
 
 
+def test_a_large_group_of_copies_fits_into_one_shard(spark):
+    # Made-up texts: copies of one that fill half a shard, of another that fill more than two, and others.
+    texts = ["half a shard " * 10] * 50 + ["more than two shards " * 10] * 200 + [prose("aa", n) for n in RNG.integers(5, 60, 400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows, sizes, shards = sharding.shard_documents(docs, 8).collect(), Counter(), {}
+    for r in rows:
+        sizes[r["shard"]] += r["size"]
+        shards.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+    assert len(rows) == len(texts) and len(sizes) == 8 and max(sizes.values()) < 1.05 * sum(sizes.values()) / 8
+    assert {t for t, s in shards.items() if len(s) > 1} == {texts[50]}
+
+
 def test_near_duplicates_match_brute_force(docs):
     sets = {}
     for i, text in text_of().items():
@@ -199,7 +211,28 @@ def test_main_text_of_a_page(spark):
     assert (rows[2]["text"], rows[3]["n_chars"], rows[4]["text"]) == ("", 0, "plain")
 
 
-def test_empty_tables_give_empty_results(docs, tmp_path):
+def test_cut_matches_brute_force():
+    for _ in range(60):
+        n = int(RNG.integers(1, 9))
+        scores = RNG.uniform(-2, 2, n).tolist()
+        edges = {(i, j): float(RNG.uniform(0, 1)) for i in range(n) for j in range(i + 1, min(n, i + 4))}
+
+        def cost(content: set[int]) -> float:
+            wrong = sum(abs(x) for i, x in enumerate(scores) if (x > 0) != (i in content))
+            return wrong + sum(c for (i, j), c in edges.items() if (i in content) != (j in content))
+
+        best = min(cost({i for i in range(n) if mask >> i & 1}) for mask in range(2**n))
+        assert math.isclose(cost(html_text.content_side(scores, edges)), best, abs_tol=1e-6)
+
+
+def test_main_text_of_a_page_with_very_many_blocks():
+    # A made-up page; a cut that grew with the square of the blocks would take minutes.
+    html = "<main>" + "".join(f"<p>Paragraph {i} has some words.<div class=ad>Buy</div>" for i in range(30_000))
+    assert html_text.main_text(html).count("\n\n") == 29_999
+
+
+def test_empty_tables_give_empty_results(docs, spark, tmp_path):
+    pages = spark.createDataFrame([], "page_id long, url string, html string, text string")
     none, byte = docs.limit(0), tokenizer_file("byte_bpe_50k.json")
     token_files.write_token_table(none, str(tmp_path / "ids"), byte, 2)
     for result in (
@@ -207,5 +240,6 @@ def test_empty_tables_give_empty_results(docs, tmp_path):
         bpe.encode_texts(none, os.path.join(os.path.dirname(byte), "byte_bpe_50k.tiktoken")), packing.pack_documents(none, byte, 2),
         sharding.shard_documents(none, 8), near_duplicates.link_near_duplicates(none), near_duplicates.drop_near_duplicates(none),
         fingerprints.fingerprint_documents(none), language_model.score_documents(none, F.lit(False)),
+        html_text.extract_main_text(pages),
     ):
         assert result.count() == 0
