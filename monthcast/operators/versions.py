@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from monthcast.functions.dates import utc_date
 from monthcast.functions.measures import revenue
 
+ROWS_PER_TASK = 500_000
+
 
 def current_versions(facts: DataFrame) -> DataFrame:
     """One row per ``fact_id``: its row with the greatest ``loaded_at``, all columns unchanged."""
@@ -35,9 +37,28 @@ def keep_current_versions(facts: DataFrame) -> DataFrame:
     return kept.dropDuplicates(["fact_id", "created_day", "vertical"]).select(*facts.columns)
 
 
+def dealt_by_fact(facts: DataFrame) -> DataFrame:
+    """Brings the rows of each fact line together, about ``ROWS_PER_TASK`` rows to a task, so that a task needs
+    the same memory however many rows there are. Counting the rows of stored tables reads only their footers."""
+    return facts.repartition(1 + facts.count() // ROWS_PER_TASK, "fact_id")
+
+
+def restated_facts(stored: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Fact lines with more than one version in ``stored`` (one row a fact line) and ``loaded`` together: ``FACT``,
+    its ``NEWEST`` load and the load of its ``STORED`` row. Reads only ``fact_id`` and ``loaded_at``."""
+    def keys(rows: DataFrame, held: bool) -> DataFrame:
+        return rows.select("fact_id", "loaded_at", F.lit(held).alias("HELD"))
+
+    per_fact = dealt_by_fact(keys(stored, True).unionByName(keys(loaded, False))).groupBy(F.col("fact_id").alias("FACT")).agg(
+        F.min("loaded_at").alias("OLDEST"), F.max("loaded_at").alias("NEWEST"),
+        F.max(F.when(F.col("HELD"), F.col("loaded_at"))).alias("STORED"))
+    return per_fact.where(F.col("OLDEST") < F.col("NEWEST")).drop("OLDEST")
+
+
 def restatements(facts: DataFrame) -> DataFrame:
     """Fact lines with two or more versions (distinct ``loaded_at``), with first and last revenue."""
-    versions = facts.select("fact_id", "loaded_at", revenue().alias("REVENUE")).dropDuplicates(["fact_id", "loaded_at"])
+    rows = dealt_by_fact(facts.select("fact_id", "loaded_at", revenue().alias("REVENUE")))
+    versions = rows.dropDuplicates(["fact_id", "loaded_at"])
     per_fact = versions.groupBy("fact_id").agg(
         F.count(F.lit(1)).alias("VERSIONS"),
         F.min("loaded_at").alias("FIRST_LOADED"),

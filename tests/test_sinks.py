@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from monthcast.operators.holidays import load_holiday_calendar
+from monthcast.operators import versions
 from monthcast.operators.snapshots import create_snapshot_table, read_snapshot_table, replace_snapshot, stamp_snapshot
 from monthcast.plans.history import history_panel
 from monthcast.plans.panel_store import init_panel_store, read_panel_store, upsert_panel
@@ -227,3 +228,10 @@ def test_streaming_forecast_after_a_stop_equals_batch(spark, tmp_path):
         streamed = jobs.run_month_end_forecast(jobs.fact_stream(spark, source), factors, run, out, ckpt)
     batch, _ = forecast_facts(made_up_facts(spark), factors, run)
     assert_same_rows(streamed.select(*batch.columns).collect(), batch.collect())
+
+
+def test_a_task_gets_no_more_fact_lines_as_tables_grow(spark, monkeypatch):
+    facts = made_up_facts(spark)
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 10)
+    assert versions.dealt_by_fact(facts).rdd.getNumPartitions() == 1 + facts.count() // 10
+    assert [(r.fact_id, r.VERSIONS, r.LAST_REVENUE) for r in versions.restatements(facts).collect()] == [(8, 2, 999.0)]
