@@ -31,11 +31,14 @@ from monthcast.sources.tables import FACT_SCHEMA
 PANEL_KEYS = ["CREATED_DAY", *PANEL_DIMENSIONS]
 
 
-def fact_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Fact files as a stream, oldest file first, with the declared fact schema."""
+def fact_stream(spark: SparkSession, source_dir: str, batch_bytes: int = 16 * 1024**3) -> DataFrame:
+    """Fact files as a stream, oldest file first, with the declared fact schema.
+
+    A batch takes all files that have arrived, up to ``batch_bytes``: a batch has a fixed cost, and a
+    load has as many files as its writer had tasks."""
     return (
         spark.readStream.schema(FACT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("latestFirst", "false")
         .parquet(source_dir)
     )
@@ -55,10 +58,15 @@ def _drain(df: DataFrame, handler, checkpoint: str, name: str, mode: str = "upda
         raise RuntimeError(str(query.exception()))
 
 
+def _by_month(rows: DataFrame, day: str = "CREATED_DAY") -> DataFrame:
+    """Adds the partition of the stored day tables. They have few rows a day, so a month is one small file."""
+    return rows.withColumn("MONTH", F.date_format(day, "yyyy-MM"))
+
+
 def run_daily_rollup(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
-    """Keeps the all-vertical daily panel current in ``out_dir/panel`` (partitioned by day)."""
-    panel = CommittedTable(stream.sparkSession, os.path.join(out_dir, "panel"), "CREATED_DAY")
-    rollup = daily_rollup(select_facts(stream, None, segment=None))
+    """Keeps the all-vertical daily panel current in ``out_dir/panel`` (partitioned by month)."""
+    panel = CommittedTable(stream.sparkSession, os.path.join(out_dir, "panel"), "MONTH")
+    rollup = _by_month(daily_rollup(select_facts(stream, None, segment=None)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         panel.upsert(batch, PANEL_KEYS)

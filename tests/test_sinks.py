@@ -235,3 +235,11 @@ def test_a_task_gets_no_more_fact_lines_as_tables_grow(spark, monkeypatch):
     monkeypatch.setattr(versions, "ROWS_PER_TASK", 10)
     assert versions.dealt_by_fact(facts).rdd.getNumPartitions() == 1 + facts.count() // 10
     assert [(r.fact_id, r.VERSIONS, r.LAST_REVENUE) for r in versions.restatements(facts).collect()] == [(8, 2, 999.0)]
+
+
+def test_a_load_of_many_files_is_one_batch(spark, tmp_path):
+    source, ckpt = str(tmp_path / "arrivals"), tmp_path / "ckpt"
+    made_up_facts(spark).repartition(5).write.parquet(source)
+    panel = jobs.run_daily_rollup(jobs.fact_stream(spark, source), str(tmp_path / "out"), str(ckpt))
+    assert [n for n in os.listdir(ckpt / "commits") if n.isdigit()] == ["0"]
+    assert_same_rows(panel.collect(), history_panel(made_up_facts(spark)).collect())
