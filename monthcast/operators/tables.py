@@ -17,7 +17,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
@@ -66,13 +65,16 @@ class CommittedTable:
         if self.fs.exists(target) or not self.fs.rename(written, target):
             raise RuntimeError(f"another writer has changed {self.path}")
 
-    def read(self) -> DataFrame:
-        """All current rows, with the columns of the newest write."""
+    def read(self, values: list | None = None) -> DataFrame:
+        """All current rows, or those of the partitions with one of ``values``, with the columns of the newest
+        write. Only the folders of these partitions are listed."""
         state = self.state()
         schema = StructType.fromJson(state["schema"])
-        if not state["parts"]:
+        wanted = None if values is None else {f"{self.part}={value}" for value in values}
+        parts = {n: v for n, v in state["parts"].items() if wanted is None or n in wanted}
+        if not parts:
             return self.spark.createDataFrame([], schema)
-        folders = [os.path.join(self.path, f"VERSION={version}", part) for part, version in state["parts"].items()]
+        folders = [os.path.join(self.path, f"VERSION={version}", part) for part, version in parts.items()]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
     def replace(self, rows: DataFrame, emptied: list = ()) -> None:
@@ -96,7 +98,8 @@ class CommittedTable:
         partitions they fall into are rewritten. Returns those partitions' values."""
 
         def newer(stored: DataFrame, rows: DataFrame) -> DataFrame:
-            return stored.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
+            # Each partition is gathered before it is written; else every task adds a file to every partition.
+            return stored.join(rows.select(*keys), keys, "left_anti").unionByName(rows).repartition(self.part)
 
         return self.merge(updates, newer)
 
@@ -107,7 +110,7 @@ class CommittedTable:
         try:
             touched = [r[0] for r in updates.select(self.part).distinct().collect()]
             if touched:
-                stored = self.read().where(F.col(self.part).isin(*touched)) if self.exists() else updates.limit(0)
+                stored = self.read(touched) if self.exists() else updates.limit(0)
                 self.replace(combine(stored.select(*updates.columns), updates), emptied=touched)
             return touched
         finally:

@@ -105,7 +105,7 @@ def run_completeness_monitor(stream: DataFrame, factors: DataFrame, out_dir: str
     totals = rows.groupBy("CREATED_DAY").agg(*[money_total(composite(m)).alias(m) for m in PANEL_MEASURES])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("MONTH", F.date_format("CREATED_DAY", "yyyy-MM")).persist()
+        keyed = _by_month(batch).persist()
         try:
             days = [r[0] for r in keyed.select("CREATED_DAY").distinct().collect()]
             if not days:
@@ -117,8 +117,7 @@ def run_completeness_monitor(stream: DataFrame, factors: DataFrame, out_dir: str
         lo, hi = affected[0] - dt.timedelta(days=28), affected[-1]
         stored = daily.read().where(F.col("CREATED_DAY").between(F.lit(lo), F.lit(hi)))
         graded = completeness_history(stored.select("CREATED_DAY", *PANEL_MEASURES), factors, PANEL_MEASURES)
-        graded = graded.where(F.col("DAY").isin(*affected)).withColumn("MONTH", F.date_format("DAY", "yyyy-MM"))
-        grades.upsert(graded, ["DAY", "MEASURE"])
+        grades.upsert(_by_month(graded.where(F.col("DAY").isin(*affected)), "DAY"), ["DAY", "MEASURE"])
 
     _drain(totals, handle, checkpoint, "completeness_monitor")
     if not grades.exists():
