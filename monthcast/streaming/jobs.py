@@ -133,25 +133,28 @@ def run_month_end_forecast(
     days by series) and replaces the previous one. The window never filters the stream, so rows
     that arrive before or after their run day count in later runs on the same checkpoint."""
     spark = stream.sparkSession
-    stored = CommittedTable(spark, os.path.join(out_dir, "panel"), "CREATED_DAY")
+    stored = CommittedTable(spark, os.path.join(out_dir, "panel"), "MONTH")
     published = CommittedTable(spark, os.path.join(out_dir, "forecast"), "RUN_DAY")
-    rollup = daily_rollup(select_facts(stream))
+    rollup = _by_month(daily_rollup(select_facts(stream)))
+    refreshed = []
 
     def refresh() -> None:
         first, last = as_of - dt.timedelta(days=window_days), as_of - dt.timedelta(days=1)
         panel = stored.read().select(*PANEL_KEYS, *PANEL_MEASURES)
         panel = panel.where(F.col("CREATED_DAY").between(F.lit(first), F.lit(last)))
-        if anchor_day(panel) is None:
+        anchor = anchor_day(panel)
+        if anchor is None:
             return
-        forecast = month_end_forecast(panel, factors, anchor_day(panel), PANEL_DIMENSIONS, PANEL_MEASURES)
+        forecast = month_end_forecast(panel, factors, anchor, PANEL_DIMENSIONS, PANEL_MEASURES)
         published.replace(forecast.withColumn("RUN_DAY", F.lit(as_of)), emptied=[as_of])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if stored.upsert(batch, PANEL_KEYS):
             refresh()
+            refreshed.append(batch_id)
 
     _drain(rollup, handle, checkpoint, "month_end_forecast")
-    if stored.exists():
+    if stored.exists() and not refreshed:
         refresh()  # the run day may have moved on without new rows
     if not published.exists():
         empty = spark.createDataFrame([], "CREATED_DAY date, VERTICAL string, MEDIA_CHANNEL string")
