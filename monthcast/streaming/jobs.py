@@ -17,15 +17,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthcast.functions.dates import utc_date
 from monthcast.functions.measures import PANEL_MEASURES, composite, money_total
 from monthcast.operators.extract import PANEL_DIMENSIONS, anchor_day, daily_rollup, select_facts
 from monthcast.operators.forecast import forecast_schema, month_end_forecast
 from monthcast.operators.quality import completeness_history
 from monthcast.operators.tables import CommittedTable
-from monthcast.operators.versions import current_versions
+from monthcast.operators.versions import restated_facts
 from monthcast.sources.tables import FACT_SCHEMA
 
 PANEL_KEYS = ["CREATED_DAY", *PANEL_DIMENSIONS]
@@ -75,23 +76,41 @@ def run_daily_rollup(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFr
     return panel.read().select(*PANEL_KEYS, *PANEL_MEASURES)
 
 
-def run_fact_dedup(stream: DataFrame, out_dir: str, checkpoint: str, buckets: int = 64) -> DataFrame:
+def run_fact_dedup(stream: DataFrame, out_dir: str, checkpoint: str, rows_per_file: int = 250_000) -> DataFrame:
     """Keeps the current version of every fact line in ``out_dir/current``, one row per ``fact_id``.
 
-    The table is dealt into ``buckets`` by ``fact_id``. A batch rewrites the buckets its rows fall into, each
-    time keeping the newest load of every fact line, so a batch that is replayed changes nothing and the
-    stream itself needs no state. Size the buckets to what one task can write (all rows / ``buckets``); the
-    number must stay the same for the life of the table."""
-    current = CommittedTable(stream.sparkSession, os.path.join(out_dir, "current"), "BUCKET")
+    The table is partitioned by the week of the load. A batch writes its own weeks and rewrites those that hold a
+    row it supersedes; of all other weeks only ``fact_id`` and ``loaded_at`` are read. A batch that is replayed
+    changes nothing, and the stream itself needs no state. Weeks in which a batch has more than ``rows_per_file``
+    rows are dealt over several tasks."""
+    current = CommittedTable(stream.sparkSession, os.path.join(out_dir, "current"), "LOAD_WEEK")
 
-    def newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return current_versions(stored.unionByName(batch))
+    def week(loaded_at: Column) -> Column:
+        return F.to_date(F.date_trunc("week", utc_date(loaded_at)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current.merge(batch.withColumn("BUCKET", F.pmod(F.hash("fact_id"), F.lit(buckets))), newest)
+        batch = batch.withColumn("LOAD_WEEK", week(F.col("loaded_at")))
+        loads = {r[0]: r[1] for r in batch.groupBy("LOAD_WEEK").count().collect()}
+        if not loads:
+            return
+        stored = current.read() if current.exists() else batch.limit(0)
+        restated = restated_facts(stored, batch).persist()
+        try:
+            outdated = restated.where(F.col("STORED") < F.col("NEWEST")).select(week(F.col("STORED"))).distinct()
+            weeks = sorted({*loads, *(r[0] for r in outdated.collect())})
+            rows = (current.read(weeks) if current.exists() else stored).unionByName(batch)
+            older = rows["fact_id"].eqNullSafe(restated["FACT"]) & (rows["loaded_at"] < restated["NEWEST"])
+            slices = -(-max(loads.values()) // rows_per_file)
+            rows = rows.join(restated, older, "left_anti").withColumn("SLICE", F.pmod(F.hash("fact_id"), F.lit(slices)))
+            # Copies have the same week and slice, so they meet in the task that writes them.
+            rows = rows.repartition(len(weeks) * slices, "LOAD_WEEK", "SLICE")
+            rows = rows.dropDuplicates(["LOAD_WEEK", "SLICE", "fact_id", "loaded_at"]).drop("SLICE")
+            current.replace(rows, emptied=weeks)
+        finally:
+            restated.unpersist()
 
     _drain(stream, handle, checkpoint, "fact_dedup", "append")
-    return current.read().drop("BUCKET") if current.exists() else stream.sparkSession.createDataFrame([], FACT_SCHEMA)
+    return current.read().drop("LOAD_WEEK") if current.exists() else stream.sparkSession.createDataFrame([], FACT_SCHEMA)
 
 
 def run_completeness_monitor(stream: DataFrame, factors: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from monthcast.operators.holidays import load_holiday_calendar
 from monthcast.operators import versions
 from monthcast.operators.snapshots import create_snapshot_table, read_snapshot_table, replace_snapshot, stamp_snapshot
+from monthcast.operators.tables import CommittedTable
+from monthcast.operators.versions import current_versions
 from monthcast.plans.history import history_panel
 from monthcast.plans.panel_store import init_panel_store, read_panel_store, upsert_panel
 from monthcast.plans.run import replay_forecasts, run_gated_forecast, snapshot_backfill
@@ -243,3 +245,23 @@ def test_a_load_of_many_files_is_one_batch(spark, tmp_path):
     panel = jobs.run_daily_rollup(jobs.fact_stream(spark, source), str(tmp_path / "out"), str(ckpt))
     assert [n for n in os.listdir(ckpt / "commits") if n.isdigit()] == ["0"]
     assert_same_rows(panel.collect(), history_panel(made_up_facts(spark)).collect())
+
+
+def test_dedup_rewrites_only_weeks_with_superseded_rows(spark, tmp_path):
+    facts, source, out = made_up_facts(spark), str(tmp_path / "arrivals"), str(tmp_path / "out")
+
+    def load(rows):
+        rows.coalesce(1).write.mode("append").parquet(source)
+        return jobs.run_fact_dedup(jobs.fact_stream(spark, source), out, str(tmp_path / "ckpt"), rows_per_file=5)
+
+    load(facts)
+    before = CommittedTable(spark, os.path.join(out, "current"), "LOAD_WEEK").state()["parts"]
+    # Made-up later loads: fact 1 is restated twice, fact 2 arrives again as an older version, fact 3 as a copy.
+    late = facts.where("fact_id = 1").withColumn("loaded_at", F.expr("timestamp'2026-03-21 01:00:00'"))
+    later = late.withColumn("loaded_at", F.expr("timestamp'2026-03-22 01:00:00'"))
+    older = facts.where("fact_id = 2").withColumn("loaded_at", F.expr("loaded_at - interval 1 hour"))
+    current = load(late.union(later).union(older).union(facts.where("fact_id = 3")))
+    after = CommittedTable(spark, os.path.join(out, "current"), "LOAD_WEEK").state()["parts"]
+    assert {n for n in after if after[n] != before.get(n)} == {"LOAD_WEEK=2026-02-02", "LOAD_WEEK=2026-03-16"}
+    expected = current_versions(facts.union(late).union(later).union(older))
+    assert_same_rows(current.collect(), expected.collect())
