@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 BLOCK_BYTES = 16_000_000
+REMEMBERED_PIECES = 100_000
 
 # White space as the tokenizers' patterns know it; Python's own \s has four more characters.
 SPACE = r"\t-\r \x85\xa0  -     　"
@@ -39,6 +40,11 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) if b in shown else chr(256 + hidden.index(b)) for b in range(256)}
 
 
+def strings(values: pa.Array) -> list[str]:
+    """The values as Python strings, several times faster than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The words of all texts, each with the space before it, as codes into a list of words, and
     where each text's codes start (one more entry than texts). A null text is empty."""
@@ -46,7 +52,7 @@ def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     parts = pc.split_pattern(texts, " ")
     ends = parts.offsets.to_numpy() - parts.offsets[0].as_py()
     coded = pc.dictionary_encode(parts.flatten())
-    codes, bare = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
+    codes, bare = coded.indices.to_numpy().astype(np.int64), strings(coded.dictionary)
     words = [" " + w for w in bare]
     if not len(texts):
         return words, codes, ends
@@ -68,7 +74,10 @@ def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
 
 
 class WordEncoder:
-    """Encodes texts with the tokenizer in ``path``, special tokens' strings as ordinary text."""
+    """Encodes texts with the tokenizer in ``path``, special tokens' strings as ordinary text.
+
+    The ids of the last ``remember`` words are kept in two Arrow columns, where a word takes some 40
+    bytes; as Python objects it would take ten times as much."""
 
     def __init__(self, path: str, remember: int):
         self.tokenizer = Tokenizer.from_file(path)
@@ -76,8 +85,9 @@ class WordEncoder:
         # With a normalizer, words are lower-cased and white space is dropped; without, it is kept.
         self.keeps_space = self.normalizer is None
         self.letters = byte_letters()
-        self.piece_ids = functools.lru_cache(maxsize=remember)(self._piece_ids)
-        self.word_ids = functools.lru_cache(maxsize=remember)(self._word_ids)
+        self.piece_ids = functools.lru_cache(maxsize=REMEMBERED_PIECES)(self._piece_ids)
+        self.remember = remember
+        self.known, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def _piece_ids(self, piece: str) -> bytes:
         """Ids of one piece of a word, given as the vocabulary writes it."""
@@ -88,7 +98,7 @@ class WordEncoder:
         """Whether ``lower`` gives what the normalizer gives: letters for letters, each by itself."""
         return letters.isascii() or "Σ" not in letters and letters.lower().isalpha() and is_normalized("NFC", letters)
 
-    def _word_ids(self, word: str) -> bytes:
+    def word_ids(self, word: str) -> bytes:
         """Ids of one word, with its leading space if it has one, as 32-bit integers."""
         bare = word[1:] if word[:1] == " " else word
         letters = bare.rstrip(MARKS)
@@ -96,7 +106,8 @@ class WordEncoder:
             # Letters, then perhaps punctuation: two pieces under either splitter.
             marks = bare[len(letters) :]
             first = word[: len(word) - len(marks)] if self.keeps_space else letters.lower()
-            first = first.encode().decode("latin-1").translate(self.letters)
+            if self.keeps_space or not first.isascii():
+                first = first.encode().decode("latin-1").translate(self.letters)
             return self.piece_ids(first) + self.piece_ids(marks) if marks else self.piece_ids(first)
         lines = word.split("\n")
         if len(lines) > 1 and not any(not x or x.isspace() or x[0].isspace() or x[-1].isspace() for x in [bare, *lines[1:]]):
@@ -106,19 +117,32 @@ class WordEncoder:
         text = word if self.keeps_space else self.normalizer.normalize_str(word)
         return b"".join(self.piece_ids(piece) for piece, _ in self.splitter.pre_tokenize_str(text))
 
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """Ids of distinct words, each as the bytes of 32-bit integers."""
+        places = pc.index_in(words, value_set=self.known)
+        new = pc.is_null(places)
+        made = pa.array(list(map(self.word_ids, strings(words.filter(new)))), pa.large_binary())
+        behind = pa.array(np.cumsum(new.to_numpy(zero_copy_only=False)) - 1 + len(self.known))
+        ids = pa.concat_arrays([self.known_ids, made]).take(pc.coalesce(places.cast(pa.int64()), behind))
+        # The words seen last stand last; the first ones are forgotten.
+        unused = np.delete(np.arange(len(self.known)), places.drop_null().to_numpy())
+        kept = pa.array(unused[max(0, len(unused) + len(words) - self.remember) :])
+        self.known = pa.concat_arrays([self.known.take(kept), words])
+        self.known_ids = pa.concat_arrays([self.known_ids.take(kept), ids])
+        return ids
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and where each text's ids start (one more entry
         than texts). A null text is empty."""
         words, codes, ends = split_words(texts)
-        known = list(map(self.word_ids, words))
-        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        flat, starts, lengths = np.frombuffer(b"".join(known), np.uint32), np.cumsum(sizes) - sizes, sizes[codes]
-        places = np.concatenate([[0], np.cumsum(lengths)])
-        return flat[np.repeat(starts[codes] - places[:-1], lengths) + np.arange(places[-1])], places[ends]
+        distinct = pa.array(words, pa.large_string()).dictionary_encode()
+        ids = self.ids_of(distinct.dictionary).take(distinct.indices.take(pa.array(codes)))
+        places = np.concatenate([[0], np.cumsum(pc.binary_length(ids).to_numpy() // 4)])
+        return np.frombuffer(ids.buffers()[2] or b"", np.uint32)[: places[-1]], places[ends]
 
 
 @functools.cache
-def word_encoder(path: str, remember: int = 150_000) -> WordEncoder:
+def word_encoder(path: str, remember: int = 500_000) -> WordEncoder:
     """One encoder per process, so that tasks share the last ``remember`` words it has seen."""
     return WordEncoder(path, remember)
 

@@ -7,17 +7,19 @@ import base64
 import hashlib
 import math
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from monthcast.llm import bpe, fingerprints, html_text, language, language_model, near_duplicates, packing, quality, sharding, token_files
-from monthcast.llm.tokens import tokenizer_file
+from monthcast.llm.tokens import WordEncoder, tokenizer_file
 
 # Made-up texts: two invented "languages", copies, a near copy, junk, and odd rows.
 RNG = np.random.default_rng(7)
@@ -112,6 +114,27 @@ def test_token_table_round_trip(docs, spark, tmp_path):
         start += len(ids)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("remember", [0, 20, 100_000])
+def test_word_encoder_matches_the_library_whatever_it_remembers(name, remember):
+    expected, encoder = library_ids(name), WordEncoder(tokenizer_file(name), remember)
+    for group in ([8, 3], [0, 4, 9, 5], [3], [8, 2, 7, *range(10, 50)], []):
+        ids, starts = encoder.encode(pa.array([text_of()[i] or None for i in group], pa.string()))
+        assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [expected[i][:-1].tolist() for i in group]
+
+
+def test_word_encoder_remembers_words_in_little_memory():
+    letters, n = np.array(list("abcdefghij")), 300_000
+    words = ["".join(letters[list(map(int, f"{i:06d}"))]) for i in range(n)]  # made-up words
+    encoder = WordEncoder(tokenizer_file("word_bpe_49k.json"), n)
+    texts, arrow = pa.array([" ".join(words)]), pa.total_allocated_bytes()
+    tracemalloc.start()
+    encoder.encode(texts)
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    tracemalloc.stop()
+    assert held < 200 * n
+
+
 def test_packing_places_every_token_once(docs):
     expected, rows = library_ids("byte_bpe_50k.json"), packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), 2).collect()
     used = Counter()
