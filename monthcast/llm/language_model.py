@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -70,15 +70,17 @@ class Scorer:
         self.log_count = np.log10(np.array([*corpus.common.values(), 0], float) + 1)
         self.model = RecurrentModel(np.array([n for n, _ in counts], float), self.end, **model)
 
-    def encode(self, texts: list[bytes]) -> tuple[list[list[bytes]], np.ndarray, list[np.ndarray]]:
-        """Words, their numbers among the common words (-1: not one of them), and model tokens."""
-        words = [words_of(t) for t in texts]
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        get = self.number.get
-        numbers = np.fromiter((get(w, -1) for w in chain.from_iterable(words)), np.int64, int(lengths.sum()))
-        ends = np.cumsum(lengths)
-        tokens = np.insert(self.token[numbers], ends, self.end)
-        return words, numbers, np.split(tokens, (ends + np.arange(1, len(ends) + 1))[:-1])
+    def encode(self, text: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """Words, their numbers among the common words (-1: not one of them), and model tokens. Words take
+        many times the memory of their tokens, so callers keep those of one text at a time."""
+        words = words_of(text)
+        numbers = np.fromiter(map(self.number.get, words, repeat(-1)), np.int32, len(words))
+        tokens = np.full(len(words) + 1, self.end, np.int32)
+        tokens[:-1] = self.token[numbers]
+        return words, numbers, tokens
+
+    def tokens_of(self, texts: list[bytes]) -> list[np.ndarray]:
+        return [self.encode(t)[2] for t in texts]
 
 
 def train_scorer(training: DataFrame, scorer: Scorer, first_texts: int = 1000, first_steps: int = 600) -> None:
@@ -88,7 +90,7 @@ def train_scorer(training: DataFrame, scorer: Scorer, first_texts: int = 1000, f
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / 1_000_000
     sample = [bytes(r[0]) for r in training.where(chance < first_texts / total).select(F.encode("text", "utf-8")).collect()]
     if sample:
-        tokens = scorer.encode(sample)[2]
+        tokens = scorer.tokens_of(sample)
         while scorer.model.steps < first_steps:
             scorer.model.train(tokens, width=128)
         scorer.model.moments, scorer.model.steps = [], 0
@@ -97,7 +99,7 @@ def train_scorer(training: DataFrame, scorer: Scorer, first_texts: int = 1000, f
         seen = 0
         for batch in batches:
             for block in text_blocks(batch, max_bytes=BLOCK_BYTES):
-                tokens = scorer.encode(utf8(block.column("text")))[2]
+                tokens = scorer.tokens_of(utf8(block.column("text")))
                 scorer.model.train(tokens, rate=0.003)
                 seen += sum(map(len, tokens))
         if seen:
@@ -127,22 +129,23 @@ def score_documents(docs: DataFrame, held_out, max_common: int = 150_000, known:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch, max_bytes=BLOCK_BYTES):
-                words, numbers, tokens = scorer.encode(utf8(block.column("text")))
-                lengths = np.array([len(w) for w in words])
-                owner = np.repeat(np.arange(len(words)), lengths)
-                per_text = lambda values, at=slice(None): np.bincount(owner[at], values[at], minlength=len(words))
-                ends = np.cumsum(lengths)
-                other = [[w[i - a] for i in a + np.flatnonzero(numbers[a:b] < 0)] for w, a, b in zip(words, ends - lengths, ends)]
-                is_rare = (scorer.token[numbers] == scorer.rare) & (numbers >= 0)
+                texts, sums, other = [], [], []
+                for text in utf8(block.column("text")):
+                    words, numbers, tokens = scorer.encode(text)
+                    rare, log_counts = tokens[:-1] == scorer.rare, scorer.log_count[numbers]
+                    texts.append(tokens)
+                    sums.append((len(tokens), (numbers >= 0).sum(), log_counts.sum(), log_counts[rare].sum(), rare.sum()))
+                    other.append([words[i] for i in np.flatnonzero(numbers < 0)])
+                n_tokens, n_common, log_counts, rare_log_counts, n_rare = map(np.array, zip(*sums))
                 yield pa.RecordBatch.from_arrays(
                     [
                         block.column("doc_id"),
-                        pa.array(lengths + 1),
-                        pa.array(per_text(numbers >= 0).astype(np.int64)),
-                        pa.array(per_text(scorer.log_count[numbers])),
-                        pa.array(per_text(scorer.log_count[numbers], is_rare)),
-                        pa.array(per_text(scorer.token[numbers] == scorer.rare).astype(np.int64)),
-                        pa.array(scorer.model.score(tokens)),
+                        pa.array(n_tokens),
+                        pa.array(n_common),
+                        pa.array(log_counts),
+                        pa.array(rare_log_counts),
+                        pa.array(n_rare),
+                        pa.array(scorer.model.score(texts)),
                         pa.array(other, pa.list_(pa.binary())),
                     ],
                     names=["doc_id", "n_tokens", "n_common", "log_counts", "rare_log_counts", "n_rare", "model_score", "words"],

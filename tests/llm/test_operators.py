@@ -222,6 +222,17 @@ def test_language_model_counts_and_beats_them(docs):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
+def test_language_model_reads_texts_in_little_memory():
+    scorer = language_model.Scorer(language_model.Corpus(110, 3, 10, {b"the": 60, b"thing": 40}), 1)
+    texts, words = [b"the Thing other " * 1000] * 200, 3000 * 200
+    tracemalloc.start()
+    tokens = scorer.tokens_of(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(map(len, tokens)) == words + 200 and peak < 10 * words
+    assert tokens[0].tolist() == [*[scorer.token[0], scorer.rare, scorer.rare] * 1000, scorer.end]
+
+
 def test_main_text_of_a_page(spark):
     html = (  # a made-up page
         "<body><nav><a href=/>Home</a></nav><div class=content><h2>Title</h2><p>First &amp; best, with 3 < 4.<p>Short."
